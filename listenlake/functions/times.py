@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 MIN_EPOCH_SECOND = -62135596800
 MAX_EPOCH_SECOND = 253402300799
 
-_EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+def _epoch_ntz() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def epoch_in_range(seconds: Column) -> Column:
@@ -24,12 +26,12 @@ def epoch_in_range(seconds: Column) -> Column:
 
 def epoch_to_ntz(seconds: Column) -> Column:
     """UTC wall-clock ``TIMESTAMP_NTZ`` of whole Unix ``seconds`` (a BIGINT column)."""
-    return F.timestampadd("SECOND", seconds, _EPOCH_NTZ)
+    return F.timestamp_add("SECOND", seconds, _epoch_ntz())
 
 
 def ntz_epoch_seconds(ts: Column) -> Column:
     """Whole Unix seconds of a UTC ``TIMESTAMP_NTZ``."""
-    return F.timestampdiff("SECOND", _EPOCH_NTZ, ts)
+    return F.timestamp_diff("SECOND", _epoch_ntz(), ts)
 
 
 def week_start(d: Column) -> Column:
