@@ -48,11 +48,27 @@ def clean_tracknumber(text: Column) -> Column:
                   F.regexp_extract(text, r"\A[+-]?[0-9]+", 0).try_cast("int"))
 
 
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when it has fewer partitions than cores.
+
+    Parsing costs far more CPU per byte than reading, so a small input held in a few file
+    splits (one Parquet row group reads as one task) is worth a round-robin shuffle. Inputs
+    with enough splits, and streams, are returned unchanged.
+    """
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``reason`` (NULL when accepted) and its cleaned fields.
 
     ``lines`` has ``line_id``, ``landing_file`` and ``value``; other columns pass through.
     """
+    lines = spread_for_parsing(lines)
     value = F.col("value")
     v = F.col("_v")
     staged = lines.withColumn("_v", F.try_parse_json(value))
@@ -94,15 +110,27 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return out
 
 
+def keep_rows(df: DataFrame, keep: Column, columns: list[str]) -> DataFrame:
+    """Rows of ``df`` where ``keep`` is true, with ``columns``.
+
+    A plain ``where`` on a parsed field would be pushed below the projection that parses
+    the JSON, inlining the parse into every reference in the predicate. Exploding a
+    one-element array that is NULL for dropped rows selects the same rows while the parse
+    stays in its projection and runs once per line.
+    """
+    packed = F.when(keep, F.array(F.struct(*[F.col(c) for c in columns])))
+    return df.select(F.explode(packed).alias("_row")).select("_row.*")
+
+
 def parse_listen_lines(lines: DataFrame) -> DataFrame:
     """Accepted lines only, one row per line (repeats included), in the parsed columns."""
-    return classify_lines(lines).where(F.col("reason").isNull()).select(*PARSED_COLUMNS)
+    return keep_rows(classify_lines(lines), F.col("reason").isNull(), PARSED_COLUMNS)
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     """Rejected lines: ``line_id, landing_file, value, reason`` with the first failing reason."""
-    return (classify_lines(lines).where(F.col("reason").isNotNull())
-            .select("line_id", "landing_file", "value", "reason"))
+    return keep_rows(classify_lines(lines), F.col("reason").isNotNull(),
+                     ["line_id", "landing_file", "value", "reason"])
 
 
 def invalid_id_report(lines: DataFrame) -> DataFrame:
@@ -111,7 +139,7 @@ def invalid_id_report(lines: DataFrame) -> DataFrame:
     Values that are not JSON strings are reported as their JSON text.
     """
     fields = ["recording_mbid", "release_mbid", "track_mbid"]
-    c = classify_lines(lines).where(F.col("reason").isNull())
+    c = keep_rows(classify_lines(lines), F.col("reason").isNull(), ["line_id", "_v"])
     v = F.col("_v")
     per_field = [
         F.struct(F.lit(f).alias("field"),

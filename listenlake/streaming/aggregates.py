@@ -17,14 +17,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from listenlake.operators.parse import classify_lines
+from listenlake.operators.parse import parse_listen_lines, quarantine_bad_lines
 from listenlake.streaming.landing import read_landing_stream
 
 LISTEN_KEY = ["user_name", "recording_msid", "listened_at"]
 
 
 def _accepted(lines: DataFrame) -> DataFrame:
-    return classify_lines(lines).where(F.col("reason").isNull()).select(*LISTEN_KEY)
+    return parse_listen_lines(lines).select(*LISTEN_KEY)
 
 
 def _run_update_query(counts: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> None:
@@ -85,14 +85,12 @@ def run_reject_counts(spark, landing_dir, out_dir, checkpoint_dir, fmt="parquet"
     log makes each batch's files appear exactly once.
     """
     lines = read_landing_stream(spark, landing_dir, fmt, max_files)
-    rejects = classify_lines(lines).where(F.col("reason").isNotNull()).select("line_id", "landing_file", "value",
-                                                                             "reason")
+    rejects = quarantine_bad_lines(lines)
     (rejects.writeStream.format("parquet").option("path", f"{out_dir}/quarantine")
      .option("checkpointLocation", f"{checkpoint_dir}/quarantine").trigger(availableNow=True)
      .start().awaitTermination())
     lines2 = read_landing_stream(spark, landing_dir, fmt, max_files)
-    counts = (classify_lines(lines2).where(F.col("reason").isNotNull())
-              .groupBy("landing_file", "reason").agg(F.count(F.lit(1)).alias("lines")))
+    counts = quarantine_bad_lines(lines2).groupBy("landing_file", "reason").agg(F.count(F.lit(1)).alias("lines"))
     _run_update_query(counts, f"{out_dir}/counts", f"{checkpoint_dir}/counts")
     return latest_result(spark, f"{out_dir}/counts", ["landing_file", "reason"]).select("landing_file", "reason",
                                                                                         "lines")
