@@ -99,10 +99,10 @@ def user_retention_cohorts(listens: DataFrame) -> DataFrame:
     weeks = _with_date(listens).select("user_name", week_start(F.col("date")).alias("week")).distinct()
     cohorts = weeks.groupBy("user_name").agg(F.min("week").alias("cohort_week"))
     sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
-    last = weeks.agg(F.max("week").alias("last_week"))
-    grid = sizes.crossJoin(F.broadcast(last)).select(
+    last_week = weeks.agg(F.max("week")).scalar()
+    grid = sizes.select(
         "cohort_week", "cohort_size",
-        F.explode(F.sequence(F.lit(0), (F.datediff("last_week", "cohort_week") / 7).cast("int")))
+        F.explode(F.sequence(F.lit(0), (F.datediff(last_week, "cohort_week") / 7).cast("int")))
         .alias("week_offset"))
     active = (weeks.join(cohorts, "user_name")
               .select("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
