@@ -117,29 +117,35 @@ def user_retention_cohorts(listens: DataFrame) -> DataFrame:
 def listening_sessions(listens: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """``user_name, session_start, session_end, listens, tracks``; a gap over ``gap_minutes`` splits.
 
-    Listens are windowed per (user, day). The first listen of a day looks back to the
-    user's previous active day through a per-user-day summary, and a day whose first
-    listen continues a session inherits that session's start, carried forward over days.
+    Listens are clustered once by (user, day): the dedup, the in-day ordering, the per-day
+    summary and the join back all reuse that partitioning, so the listens cross the network
+    once and a heavy user is spread over their days. A small per-user window over the day
+    summaries decides whether each day's first listen opens a session (its predecessor is
+    the previous active day's last listen) and carries the latest session start forward.
     """
     gap = gap_minutes * 60
-    keyed = _with_date(distinct_listens(listens))
-    keyed = keyed.withColumn("_s", ntz_epoch_seconds(F.col("listened_at")))
-    day_w = Window.partitionBy("user_name", "date").orderBy("_s")
-    keyed = keyed.withColumn("_prev_in_day", F.lag("_s").over(day_w))
-    summary = keyed.groupBy("user_name", "date").agg(F.min("_s").alias("_first"), F.max("_s").alias("_last"))
+    keyed = (listens.select("user_name", "recording_msid", "listened_at",
+                            F.col("listened_at").cast("date").alias("date"))
+             .repartition("user_name", "date")
+             .dropDuplicates(["user_name", "date", "recording_msid", "listened_at"])
+             .withColumn("_s", ntz_epoch_seconds(F.col("listened_at"))))
+    # (second, recording) is unique within a user-day, so both windows below see one order.
+    day_w = Window.partitionBy("user_name", "date").orderBy("_s", "recording_msid")
+    keyed = keyed.withColumn("_prev", F.lag("_s").over(day_w))
+    in_day_start = F.when(F.col("_prev").isNotNull() & (F.col("_s") - F.col("_prev") > gap), F.col("_s"))
+    days = keyed.groupBy("user_name", "date").agg(F.min("_s").alias("_first"), F.max("_s").alias("_last"),
+                                                  F.max(in_day_start).alias("_in_day_last_start"))
     user_w = Window.partitionBy("user_name").orderBy("date")
-    summary = summary.withColumn("_prev_day_last", F.lag("_last").over(user_w))
-    prev = F.coalesce(F.col("_prev_in_day"), F.col("_prev_day_last"))
-    keyed = keyed.join(summary.select("user_name", "date", "_prev_day_last"), ["user_name", "date"])
-    keyed = keyed.withColumn("_start", F.when(prev.isNull() | (F.col("_s") - prev > gap), F.col("_s")))
-    # Latest session start within the day so far, and the latest start of earlier days.
+    prev_last = F.lag("_last").over(user_w)
+    days = days.withColumn("_first_start", F.when(prev_last.isNull() | (F.col("_first") - prev_last > gap),
+                                                  F.col("_first")))
+    days = days.withColumn("_day_last_start", F.coalesce("_in_day_last_start", "_first_start"))
+    days = days.withColumn("_carry", F.max("_day_last_start").over(
+        user_w.rowsBetween(Window.unboundedPreceding, -1)))
+    keyed = keyed.join(days.select("user_name", "date", "_first_start", "_carry"), ["user_name", "date"])
+    start = F.when(F.col("_prev").isNull(), F.col("_first_start")).otherwise(in_day_start)
     running = day_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    keyed = keyed.withColumn("_start_in_day", F.max("_start").over(running))
-    day_starts = keyed.groupBy("user_name", "date").agg(F.max("_start").alias("_day_last_start"))
-    carry_w = Window.partitionBy("user_name").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    day_starts = day_starts.withColumn("_carry", F.max("_day_last_start").over(carry_w))
-    keyed = keyed.join(day_starts.select("user_name", "date", "_carry"), ["user_name", "date"])
-    keyed = keyed.withColumn("_session", F.coalesce("_start_in_day", "_carry"))
+    keyed = keyed.withColumn("_session", F.coalesce(F.max(start).over(running), F.col("_carry")))
     return (keyed.groupBy("user_name", "_session")
             .agg(F.min("listened_at").alias("session_start"), F.max("listened_at").alias("session_end"),
                  F.count(F.lit(1)).alias("listens"), F.count_distinct("recording_msid").alias("tracks"))
