@@ -18,16 +18,28 @@ def _no_constants(name):
     raise ValueError(name)
 
 
-def _text(x):
+def _json_text(x) -> str:
+    """Compact JSON text of a parsed value; numbers keep the spelling they were parsed with."""
     if x is None:
-        return None
-    if isinstance(x, str):
-        return x
+        return "null"
     if isinstance(x, bool):
         return "true" if x else "false"
     if isinstance(x, (int, Decimal)):
         return str(x)
-    return json.dumps(x, default=str, separators=(",", ":"), ensure_ascii=False)
+    if isinstance(x, str):
+        return json.dumps(x, ensure_ascii=False)
+    if isinstance(x, list):
+        return "[" + ",".join(_json_text(v) for v in x) + "]"
+    return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _json_text(v) for k, v in x.items()) + "}"
+
+
+def _text(x):
+    """A field as text: strings as they are, anything else as its JSON text; absent or null is None."""
+    if x is None:
+        return None
+    if isinstance(x, str):
+        return x
+    return _json_text(x)
 
 
 def _uuid_or_none(x):
