@@ -29,7 +29,8 @@ def _accepted(lines: DataFrame) -> DataFrame:
 
 def _run_update_query(counts: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> None:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id:010d}")
+        # A batch replayed after a crash appends the same rows again; readers keep one.
+        batch.write.mode("append").parquet(f"{out_dir}/batch_id={batch_id:010d}")
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))

@@ -51,6 +51,7 @@ def ingest_incremental(spark: SparkSession, landing_dir: str, warehouse: Warehou
 
 
 def quarantined(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """Rejected lines the stream's batches wrote, with their reasons."""
+    """Rejected lines the stream's batches wrote, with their reasons (a replayed batch once)."""
     df = spark.read.parquet(f"{warehouse.root}/quarantine")
-    return df.where(F.col("load_id").cast("string").startswith(STREAM_LOAD_PREFIX)).drop("load_id")
+    return (df.where(F.col("load_id").cast("string").startswith(STREAM_LOAD_PREFIX)).drop("load_id")
+            .dropDuplicates(["line_id"]))
