@@ -50,3 +50,12 @@ def scan_ndjson_inferred(lines: DataFrame) -> DataFrame:
 
 def scan_ndjson_inferred_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_ndjson_inferred(read_raw_lines(configure_session(spark), tables_dir))
+
+
+def stage_inferred(lines: DataFrame, path: str) -> DataFrame:
+    """Save the inferred scan of ``lines`` as a staging table at ``path`` unless one exists.
+
+    The write is create-if-absent (``mode("ignore")``); the staged table is returned.
+    """
+    scan_ndjson_inferred(lines).write.mode("ignore").parquet(path)
+    return lines.sparkSession.read.parquet(path)

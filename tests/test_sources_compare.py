@@ -44,3 +44,12 @@ def test_compare_tables_reports_one_sided_and_differing_keys(spark):
     got = {(r.key, r.status, tuple(r.differing_columns)) for r in compare_tables("artists", a, b).collect()}
     assert got == {('["k2"]', "attributes_differ", ("artist_name",)), ('["k3"]', "only_line_loader", ()),
                    ('["k4"]', "only_bulk_loader", ())}
+
+
+def test_staging_is_created_once(spark):
+    from listenlake.sources.inferred import stage_inferred
+    path = tempfile.mkdtemp(prefix="stage-", dir="/tmp") + "/staged"
+    first = spark.createDataFrame([(0, "f", '{"user_name":"a"}')], "line_id long, landing_file string, value string")
+    second = spark.createDataFrame([(0, "f", '{"user_name":"b"}')], "line_id long, landing_file string, value string")
+    assert [r.user_name for r in stage_inferred(first, path).collect()] == ["a"]
+    assert [r.user_name for r in stage_inferred(second, path).collect()] == ["a"]
