@@ -21,20 +21,23 @@ from listenlake.session import scratch_root
 _ROW_BITS = 33
 
 
-def read_ndjson_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Raw lines of NDJSON files (blank lines included) in arrival order.
-
-    The sorted lines are checkpointed to the shared checkpoint folder, so they are read
-    and sorted once and a lost executor costs a re-read of the checkpoint.
-    """
-    scratch_root(spark)
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    scanned = spark.read.text(paths).select(
+def tag_scan_order(text_lines: DataFrame) -> DataFrame:
+    """Tag lines of a text scan with file, split offset and scan position (before any shuffle)."""
+    return text_lines.select(
         F.col("_metadata.file_path").alias("landing_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
         F.regexp_replace("value", r"\r\z", "").alias("value"))
-    ordered = (scanned.orderBy("landing_file", "_block", "_seq")
+
+
+def number_in_arrival_order(tagged: DataFrame, first_id: int = 0) -> DataFrame:
+    """``line_id, landing_file, value`` with dense ids from ``first_id`` in arrival order.
+
+    ``tagged`` comes from ``tag_scan_order``. The sorted lines are checkpointed to the
+    shared checkpoint folder, so they are sorted once and a lost executor costs a re-read.
+    """
+    scratch_root(tagged.sparkSession)
+    ordered = (tagged.orderBy("landing_file", "_block", "_seq")
                .select("landing_file", "value", F.spark_partition_id().alias("_part"),
                        F.monotonically_increasing_id().alias("_pos"))
                .checkpoint())
@@ -43,5 +46,11 @@ def read_ndjson_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
     row_in_part = F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), _ROW_BITS)
     numbered = ordered.join(F.broadcast(offsets), "_part").select(
-        (F.col("_offset") + row_in_part).cast("long").alias("line_id"), "landing_file", "value")
+        (F.lit(first_id) + F.col("_offset") + row_in_part).cast("long").alias("line_id"), "landing_file", "value")
     return numbered.select(*[F.col(f.name).cast(f.dataType) for f in RAW_LINES.fields])
+
+
+def read_ndjson_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Raw lines of NDJSON files (blank lines included) in arrival order."""
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    return number_in_arrival_order(tag_scan_order(spark.read.text(paths)))

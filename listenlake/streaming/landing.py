@@ -1,9 +1,10 @@
 """Read a landing folder of raw lines as a stream.
 
 Two layouts are accepted. ``parquet``: files holding ``line_id, landing_file, value``.
-``text``: NDJSON files; the line is ``value``, the file path is ``landing_file``, and
-``line_id`` is given per micro-batch as ``batch_id * 2^42 + monotonically_increasing_id()``,
-so later batches always sort after earlier ones.
+``text``: NDJSON files; the line is ``value`` and the file path is ``landing_file``.
+Text lines get ``line_id`` per micro-batch: ``batch_id * 2^40`` plus the line's dense
+position in the batch in arrival order (file path, then place in the file), so later
+batches always sort after earlier ones.
 The file source tracks whole files, so new data must arrive as new files.
 """
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.schema import RAW_LINES
+from listenlake.sources.ndjson import number_in_arrival_order
 
 
 def read_landing_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet",
@@ -23,7 +25,7 @@ def read_landing_stream(spark: SparkSession, landing_dir: str, fmt: str = "parqu
     if fmt == "parquet":
         return reader.schema(RAW_LINES).parquet(landing_dir)
     if fmt == "text":
-        return reader.text(landing_dir).select(F.col("_metadata.file_path").alias("landing_file"), "value")
+        return reader.text(landing_dir).select("value", "_metadata")
     raise ValueError(f"unknown landing format {fmt!r}")
 
 
@@ -31,4 +33,7 @@ def with_line_ids(batch: DataFrame, batch_id: int) -> DataFrame:
     """Give a micro-batch of text lines increasing ``line_id`` values (see module docstring)."""
     if "line_id" in batch.columns:
         return batch
-    return batch.withColumn("line_id", F.lit(batch_id) * F.lit(1 << 42) + F.monotonically_increasing_id())
+    tagged = batch.select(
+        F.col("_metadata.file_path").alias("landing_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"), F.regexp_replace("value", r"\r\z", "").alias("value"))
+    return number_in_arrival_order(tagged, first_id=batch_id << 40)
