@@ -23,9 +23,13 @@ STREAM_LOAD_PREFIX = "S"
 
 
 def start_ingest_stream(spark: SparkSession, landing_dir: str, warehouse: Warehouse, checkpoint_dir: str,
-                        fmt: str = "parquet", max_files_per_trigger: int | None = 1,
+                        fmt: str = "parquet", max_files_per_trigger: int | None = 64,
                         available_now: bool = True):
-    """Start the stream; with ``available_now`` it processes the files present, then stops."""
+    """Start the stream; with ``available_now`` it processes the files present, then stops.
+
+    Each micro-batch is one load (a dozen small Spark jobs), so batches take many files
+    (``max_files_per_trigger``) rather than one.
+    """
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         lines = with_line_ids(batch, batch_id)
         ingest_validated(spark, lines, warehouse, load_id=f"{STREAM_LOAD_PREFIX}{batch_id:010d}")
@@ -43,7 +47,7 @@ def stream_rows_added(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
 
 
 def ingest_incremental(spark: SparkSession, landing_dir: str, warehouse: Warehouse, checkpoint_dir: str,
-                       fmt: str = "parquet", max_files_per_trigger: int | None = 1) -> DataFrame:
+                       fmt: str = "parquet", max_files_per_trigger: int | None = 64) -> DataFrame:
     """Process every file now in ``landing_dir``, then return the stream's rows added per table."""
     query = start_ingest_stream(spark, landing_dir, warehouse, checkpoint_dir, fmt, max_files_per_trigger)
     query.awaitTermination()

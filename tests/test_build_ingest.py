@@ -120,3 +120,14 @@ def test_bulk_rules_and_rerun(spark, small):
     assert orphans == 0
     again = {r.table_name: r.rows_added for r in ingest_bulk(spark, staged, wh, LOAD_TIME).collect()}
     assert set(again.values()) == {0}
+
+
+def test_create_tables_is_safe_to_repeat(spark):
+    from listenlake.schema import TABLES
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
+    wh.create_tables()
+    wh.create_tables()
+    for name, schema in TABLES.items():
+        df = wh.read(name)
+        assert df.count() == 0
+        assert [f.name for f in df.schema.fields] == [f.name for f in schema.fields]
