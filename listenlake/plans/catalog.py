@@ -79,19 +79,20 @@ def track_listen_summary(listens: DataFrame, tracks: DataFrame) -> DataFrame:
 
 
 def user_listening_summary(listens: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Per user: ``listens, tracks, artists, active_days, first_listen, last_listen``."""
-    keyed = distinct_listens(listens)
-    per_rec = keyed.groupBy("user_name", "recording_msid").agg(
-        F.count(F.lit(1)).alias("n"), F.min("listened_at").alias("lo"), F.max("listened_at").alias("hi"))
-    with_artist = per_rec.join(_track_artist(tracks), "recording_msid", "left")
-    per_user = with_artist.groupBy("user_name").agg(
-        F.sum("n").cast("long").alias("listens"), F.count(F.lit(1)).alias("tracks"),
-        F.count_distinct("artist_msid").alias("artists"),
+    """Per user: ``listens, tracks, artists, active_days, first_listen, last_listen``.
+
+    One scan: distinct listens are reduced to one row per (user, recording, day), which
+    then meets the track table for the artist, and one per-user aggregation counts the
+    distinct recordings, artists and days.
+    """
+    per = (distinct_listens(listens)
+           .groupBy("user_name", "recording_msid", F.col("listened_at").cast("date").alias("d"))
+           .agg(F.count(F.lit(1)).alias("n"), F.min("listened_at").alias("lo"), F.max("listened_at").alias("hi")))
+    with_artist = per.join(_track_artist(tracks), "recording_msid", "left")
+    return with_artist.groupBy("user_name").agg(
+        F.sum("n").cast("long").alias("listens"), F.count_distinct("recording_msid").alias("tracks"),
+        F.count_distinct("artist_msid").alias("artists"), F.count_distinct("d").alias("active_days"),
         F.min("lo").alias("first_listen"), F.max("hi").alias("last_listen"))
-    days = (keyed.select("user_name", F.col("listened_at").cast("date").alias("d")).distinct()
-            .groupBy("user_name").agg(F.count(F.lit(1)).alias("active_days")))
-    return per_user.join(days, "user_name").select(
-        "user_name", "listens", "tracks", "artists", "active_days", "first_listen", "last_listen")
 
 
 def listens_enriched(listens: DataFrame, tracks: DataFrame, artists: DataFrame, releases: DataFrame) -> DataFrame:
