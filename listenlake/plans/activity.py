@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from listenlake.functions.times import month_start, ntz_epoch_seconds, week_start
 from listenlake.operators.calendar import day_spine
 from listenlake.operators.keys import distinct_listens
-from listenlake.session import configure_session
+from listenlake.session import configure_session, scratch_root
 from listenlake.sources.tables import read_listens
 
 
@@ -22,20 +22,31 @@ def _with_date(listens: DataFrame) -> DataFrame:
     return listens.withColumn("date", F.col("listened_at").cast("date"))
 
 
+def _spine_from(counted: DataFrame, col: str, step: str) -> DataFrame:
+    """Every period between the smallest and largest ``col`` of a small per-period table."""
+    return day_spine(counted.select(col), col, step, col)
+
+
 def daily_active_users(listens: DataFrame) -> DataFrame:
-    """``date, active_users`` for every day from the first to the last listen, 0 allowed."""
-    days = _with_date(listens).select("user_name", "date")
-    counted = days.groupBy("date").agg(F.count_distinct("user_name").alias("active_users"))
-    return (day_spine(days, "date").join(counted, "date", "left")
+    """``date, active_users`` for every day from the first to the last listen, 0 allowed.
+
+    The per-day counts (one row per day) are checkpointed, and the day spine is taken
+    from them, so listens are read once.
+    """
+    scratch_root(listens.sparkSession)
+    counted = (_with_date(listens).groupBy("date").agg(F.count_distinct("user_name").alias("active_users"))
+               .checkpoint())
+    return (_spine_from(counted, "date", "1 day").join(counted, "date", "left")
             .select("date", F.coalesce("active_users", F.lit(0)).cast("long").alias("active_users"))
             .orderBy("date"))
 
 
 def _active_per_period(listens: DataFrame, period, step: str, out: str) -> DataFrame:
+    scratch_root(listens.sparkSession)
     keyed = distinct_listens(listens).withColumn(out, period(F.col("listened_at").cast("date")))
     counted = keyed.groupBy(out).agg(F.count_distinct("user_name").alias("active_users"),
-                                     F.count(F.lit(1)).alias("listens"))
-    return (day_spine(keyed, out, step, out).join(counted, out, "left")
+                                     F.count(F.lit(1)).alias("listens")).checkpoint()
+    return (_spine_from(counted, out, step).join(counted, out, "left")
             .select(out, F.coalesce("active_users", F.lit(0)).cast("long").alias("active_users"),
                     F.coalesce("listens", F.lit(0)).cast("long").alias("listens"))
             .orderBy(out))
@@ -54,12 +65,19 @@ def monthly_active_users(listens: DataFrame) -> DataFrame:
 def new_users_per_day(listens: DataFrame) -> DataFrame:
     """``date, new_users, total_users``: users whose first listen is that day, and the running total.
 
-    The running total is a window over the day spine, one row per day.
+    Per user the first and last listen dates; per first date the new users and the latest
+    last date. That table (one row per day) is checkpointed, and the spine runs from its
+    first date to the latest listen date, so listens are read once. The running total is
+    a window over the day spine, one row per day.
     """
-    firsts = listens.groupBy("user_name").agg(F.min("listened_at").cast("date").alias("date"))
-    counted = firsts.groupBy("date").agg(F.count(F.lit(1)).alias("new_users"))
-    days = _with_date(listens).select("date")
-    filled = day_spine(days, "date").join(counted, "date", "left").select(
+    scratch_root(listens.sparkSession)
+    d = F.col("listened_at").cast("date")
+    per_user = listens.groupBy("user_name").agg(F.min(d).alias("date"), F.max(d).alias("_last"))
+    counted = per_user.groupBy("date").agg(F.count(F.lit(1)).alias("new_users"),
+                                           F.max("_last").alias("_last")).checkpoint()
+    bounds = counted.agg(F.min("date").alias("lo"), F.max("_last").alias("hi"))
+    spine = bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("date"))
+    filled = spine.join(counted.select("date", "new_users"), "date", "left").select(
         "date", F.coalesce("new_users", F.lit(0)).cast("long").alias("new_users"))
     running = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return filled.withColumn("total_users", F.sum("new_users").over(running).cast("long")).orderBy("date")
