@@ -114,7 +114,10 @@ def longest_daily_streak_per_user(listens: DataFrame) -> DataFrame:
 
 def user_retention_cohorts(listens: DataFrame) -> DataFrame:
     """``cohort_week, week_offset, cohort_size, active_users, retention`` by first-listen week."""
-    weeks = _with_date(listens).select("user_name", week_start(F.col("date")).alias("week")).distinct()
+    # Distinct (user, week) pairs are far fewer than listens; checkpointing them lets the
+    # cohorts, the activity and the last week all read them instead of the listens.
+    scratch_root(listens.sparkSession)
+    weeks = _with_date(listens).select("user_name", week_start(F.col("date")).alias("week")).distinct().checkpoint()
     cohorts = weeks.groupBy("user_name").agg(F.min("week").alias("cohort_week"))
     sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
     last_week = weeks.agg(F.max("week")).scalar()
