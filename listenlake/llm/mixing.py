@@ -152,6 +152,21 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         (passed(F.col("number") + 1) - passed(F.col("number"))).cast("long").alias("copies"))
 
 
+def repeat_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                     weights: list[float] = WEIGHTS, cap: int = 3) -> DataFrame:
+    """``docs`` with each row as often as the mix takes it, from not at all to ``cap`` times.
+
+    Documents without words do not count towards any target and stay as they are. Rows that
+    share an id, or have none, are taken alike, as often as the fullest of them.
+    """
+    mixed = mix_sources(docs, id_col, text_col, source_col, weights, cap)
+    copies = F.when(F.col("size") == 0, F.lit(1)).otherwise(F.col("copies"))
+    taken = stage(mixed.groupBy(F.col(id_col).alias("__id")).agg(F.max(copies).cast("int").alias("__copies")), "mix")
+    repeated = docs.join(taken, F.col(f"`{id_col}`").eqNullSafe(F.col("__id"))).withColumn(
+        "__copy", F.explode(F.array_repeat(F.lit(0), F.col("__copies"))))
+    return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a weighted mix of sources takes."""
     mixed = mix_sources(spark.read.parquet(table_path(tables_dir, "documents")))
