@@ -11,7 +11,7 @@ def test_stages(spark, tmp_path):
     text = lambda lang: " ".join(rng.choice(vocabulary[lang]) + rng.choice(["", "s", "er"]) for _ in range(80))
     rows = [(i, text(lang), lang, f"src{i % 3}", None) for i in range(300) for lang in [rng.choice(["en", "de"])]]
     passage = " ".join(f"item{i}" for i in range(12))
-    rows += [(1000, rows[5][1], "en", "src0", 1), (1001, rows[5][1].upper(), None, None, 1), (1002, "12 34", "en", "src1", 1),
+    rows += [(1000, rows[5][1], "en", "src0", 1), (1001, rows[5][1].replace(" ", "\n"), None, None, 1), (1002, "12 34", "en", "src1", 1),
              (1003, None, "en", None, None), (1004, text("en") + " " + passage, "en", "src2", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     spark.createDataFrame([(7, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
