@@ -162,7 +162,8 @@ def repeat_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     mixed = mix_sources(docs, id_col, text_col, source_col, weights, cap)
     copies = F.when(F.col("size") == 0, F.lit(1)).otherwise(F.col("copies"))
     taken = stage(mixed.groupBy(F.col(id_col).alias("__id")).agg(F.max(copies).cast("int").alias("__copies")), "mix")
-    repeated = docs.join(taken, F.col(f"`{id_col}`").eqNullSafe(F.col("__id"))).withColumn(
+    # Merged by id at every size, so that a small corpus shows what a large one costs.
+    repeated = docs.join(taken.hint("merge"), F.col(f"`{id_col}`").eqNullSafe(F.col("__id"))).withColumn(
         "__copy", F.explode(F.array_repeat(F.lit(0), F.col("__copies"))))
     return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])
 
