@@ -33,7 +33,7 @@ LEAST_SHARE = 1e-5
 LEAST_DIVERGENCE = 0.002
 _PRIOR = 20.0  # weight of the shorter context's distribution, in occurrences
 _WINDOW = 256
-_CHUNK_BYTES = 8 << 20
+_COUNT_BYTES, _CHUNK_BYTES = 2 << 20, 8 << 20
 
 
 def _plain(text: bytes) -> bytes:
@@ -48,19 +48,26 @@ def count_contexts(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = texts_of(batch.column(0))
-            for lo, hi in slices_by_bytes(texts, _CHUNK_BYTES):
-                line = np.frombuffer(b"".join(bytes(DEPTH) + _plain(t) + b"\0" for t in texts[lo:hi]), np.uint8)
-                grams = np.zeros(len(line) - DEPTH, np.int64)
+            texts, found, counts = texts_of(batch.column(0)), [], []
+            for lo, hi in slices_by_bytes(texts, _COUNT_BYTES):
+                lines = [bytes(DEPTH) + _plain(t) + b"\0" for t in texts[lo:hi]]
+                body = np.frombuffer(b"".join(lines), np.uint8)
+                grams = np.zeros(len(body) - DEPTH, np.int64)
                 for j in range(DEPTH + 1):
-                    grams = grams << 8 | line[j:len(line) - DEPTH + j]
-                # Where the last context byte ends a text, or is padding before another, nothing is predicted.
-                sizes = np.array([len(_plain(t)) + DEPTH + 1 for t in texts[lo:hi]])
+                    grams <<= 8
+                    grams |= body[j:len(body) - DEPTH + j]
+                # Runs that reach from one text into the padding of the next predict nothing.
                 real = np.ones(len(grams), bool)
+                ends = np.cumsum([len(x) for x in lines])[:-1]
                 for j in range(DEPTH):
-                    real[(np.cumsum(sizes)[:-1] + j - DEPTH)] = False
-                found, n = np.unique(grams[real], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["gram", "n"])
+                    real[ends + j - DEPTH] = False
+                few, n = np.unique(grams[real], return_counts=True)
+                found.append(few)
+                counts.append(n)
+            if found:
+                each, place = np.unique(np.concatenate(found), return_inverse=True)
+                n = np.bincount(place, np.concatenate(counts)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(each), pa.array(n)], ["gram", "n"])
 
     return texts.select(text_col).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
@@ -139,27 +146,28 @@ def train_suffix_tree(texts: DataFrame, text_col: str = "text", least_share: flo
     bytes are equally likely."""
     grams = stage(count_contexts(texts, text_col), "contexts")
     total = grams.agg(F.sum("n")).first()[0] or 0
-    level = lambda d: grams.groupBy(
-        F.shiftright("gram", 8).bitwiseAND((1 << 8 * d) - 1).alias("context"), F.col("gram").bitwiseAND(255).alias("next")
-    ).agg(F.sum("n").alias("n"))
     kept: dict[bytes, np.ndarray] = {b"": np.zeros(256)}
-    for row in level(0).collect():
-        kept[b""][row.next] = row.n
-    for d in range(1, DEPTH + 1):
-        size = lambda rows, name: rows.groupBy("context").agg(F.sum("n").alias(name))
-        rows = level(d)
-        frequent = rows.join(size(rows, "size").where(F.col("size") >= least_share * total), "context")
-        above = level(d - 1)
-        above = above.join(size(above, "above_size"), "context").select(
-            F.col("context").alias("shorter"), "next", (F.col("n") / F.col("above_size")).alias("chance"))
-        compared = frequent.withColumn("shorter", F.col("context").bitwiseAND((1 << 8 * (d - 1)) - 1)).join(above, ["shorter", "next"])
-        share = F.col("n") / F.col("size")
-        found = compared.groupBy("context").agg(F.sum(share * F.log(share / F.col("chance"))).alias("divergence"),
-                                                F.collect_list(F.struct("next", "n")).alias("counts"))
-        for row in found.where(F.col("divergence") >= least_divergence).toLocalIterator():
+    above = None
+    for d in range(DEPTH + 1):
+        context = F.shiftright("gram", 8).bitwiseAND((1 << 8 * d) - 1)
+        # Shorter contexts of a frequent one are frequent too, so each level needs only these of the one before.
+        level = stage(
+            grams.groupBy(context.alias("context"), F.col("gram").bitwiseAND(255).alias("next")).agg(F.sum("n").alias("n"))
+            .groupBy("context").agg(F.sum("n").alias("size"), F.collect_list(F.struct("next", "n")).alias("counts"))
+            .where(F.col("size") >= least_share * total), "frequent-contexts")
+        each = level.select("context", "size", F.inline("counts"))
+        if above is None:
+            chosen = level
+        else:
+            share = F.col("n") / F.col("size")
+            diverging = each.withColumn("shorter", F.col("context").bitwiseAND((1 << 8 * (d - 1)) - 1)).join(
+                above, ["shorter", "next"]).groupBy("context").agg(F.sum(share * F.log(share / F.col("chance"))).alias("gain"))
+            chosen = level.join(diverging.where(F.col("gain") >= least_divergence), "context")
+        for row in chosen.select("context", "counts").toLocalIterator():
             counts = kept.setdefault(row.context.to_bytes(d, "big"), np.zeros(256))
             for following, n in row.counts:
                 counts[following] = n
+        above = each.select(F.col("context").alias("shorter"), "next", (F.col("n") / F.col("size")).alias("chance"))
     return _build(kept)
 
 
