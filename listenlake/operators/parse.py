@@ -48,27 +48,11 @@ def clean_tracknumber(text: Column) -> Column:
                   F.regexp_extract(text, r"\A[+-]?[0-9]+", 0).try_cast("int"))
 
 
-def spread_for_parsing(lines: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores when it has fewer partitions than cores.
-
-    Parsing costs far more CPU per byte than reading, so a small input held in a few file
-    splits (one Parquet row group reads as one task) is worth a round-robin shuffle. Inputs
-    with enough splits, and streams, are returned unchanged.
-    """
-    if lines.isStreaming:
-        return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``reason`` (NULL when accepted) and its cleaned fields.
 
     ``lines`` has ``line_id``, ``landing_file`` and ``value``; other columns pass through.
     """
-    lines = spread_for_parsing(lines)
     value = F.col("value")
     v = F.col("_v")
     staged = lines.withColumn("_v", F.try_parse_json(value))

@@ -113,13 +113,11 @@ def suggest_tags_for_untagged_tracks_job(spark: SparkSession, tables_dir: str) -
     return suggest_tags_for_untagged_tracks(read_listens(spark, tables_dir), read_table(spark, tables_dir, "track_tags"))
 
 
-def recommend_tracks_for_users(listens: DataFrame, tracks: DataFrame, k: int = 10,
-                               top_artists: int = 3) -> DataFrame:
+def recommend_tracks_for_users(listens: DataFrame, tracks: DataFrame, k: int = 10) -> DataFrame:
     """``user_name, rank, recording_msid, score``: up to ``k`` unplayed recordings per user.
 
     The model learned from all users is each recording's popularity (distinct listeners)
-    within its artist; a user's taste is their share of listens per artist, over their
-    ``top_artists`` artists. A candidate scores ``share * ln(1 + listeners)``. For each
+    within its artist; a user's taste is their share of listens per artist they played. A candidate scores ``share * ln(1 + listeners)``. For each
     (user, artist) only the first ``k + played`` recordings of the artist's popularity
     ranking can hold the user's best ``k`` unplayed ones, so exactly those ranks are
     generated and equi-joined, never every pair of user and recording.
@@ -132,9 +130,7 @@ def recommend_tracks_for_users(listens: DataFrame, tracks: DataFrame, k: int = 1
     per_ua = with_artist.groupBy("user_name", "artist_msid").agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("played"))
     user_total = Window.partitionBy("user_name")
-    ua_rank = Window.partitionBy("user_name").orderBy(F.desc("n"), "artist_msid")
-    taste = (per_ua.withColumn("share", F.col("n") / F.sum("n").over(user_total))
-             .withColumn("_r", F.row_number().over(ua_rank)).where(F.col("_r") <= top_artists))
+    taste = per_ua.withColumn("share", F.col("n") / F.sum("n").over(user_total))
     popularity = with_artist.groupBy("artist_msid", "recording_msid").agg(F.count(F.lit(1)).alias("listeners"))
     by_artist = Window.partitionBy("artist_msid").orderBy(F.desc("listeners"), "recording_msid")
     ranked = popularity.withColumn("pos", F.row_number().over(by_artist))

@@ -131,3 +131,13 @@ def test_create_tables_is_safe_to_repeat(spark):
         df = wh.read(name)
         assert df.count() == 0
         assert [f.name for f in df.schema.fields] == [f.name for f in schema.fields]
+
+
+def test_a_rerun_sets_no_line_aside_again(spark, small, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    lines = read_raw_lines(spark, small)
+    ingest_validated(spark, lines, wh)
+    count = lambda: spark.read.parquet(f"{wh.root}/quarantine").count()
+    first = count()
+    added = ingest_validated(spark, lines, wh).collect()
+    assert count() == first > 0 and all(r.rows_added == 0 for r in added)

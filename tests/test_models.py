@@ -100,7 +100,7 @@ def test_recommendations_match_exhaustive_scoring(spark, small):
         mine = sorted(((a, c) for (uu, a), c in per_ua.items() if uu == u), key=lambda x: (-x[1], x[0]))
         total = sum(c for _, c in mine)
         cands = []
-        for a, c in mine[:3]:
+        for a, c in mine:
             for rec in recs_of[a]:
                 if rec not in played[u]:
                     cands.append((-(c / total) * math.log1p(listeners[rec]), rec))
