@@ -64,10 +64,11 @@ def count_contexts(texts: DataFrame, text_col: str = "text") -> DataFrame:
                 few, n = np.unique(grams[real], return_counts=True)
                 found.append(few)
                 counts.append(n)
-            if found:
-                each, place = np.unique(np.concatenate(found), return_inverse=True)
-                n = np.bincount(place, np.concatenate(counts)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(each), pa.array(n)], ["gram", "n"])
+                if len(found) == 4 or hi == len(texts):  # merged before they leave the task, a few at a time
+                    each, place = np.unique(np.concatenate(found), return_inverse=True)
+                    n = np.bincount(place, np.concatenate(counts)).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(each), pa.array(n)], ["gram", "n"])
+                    found, counts = [], []
 
     return texts.select(text_col).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
