@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from listenlake.llm.language_id import held_out
 from listenlake.llm.stage import stage
-from listenlake.llm.text import slices_by_bytes, space_words, texts_of
+from listenlake.llm.text import slices_by_bytes, space_words, text_blocks
 from listenlake.sources.tables import table_path
 
 DEPTH = 6
@@ -33,7 +33,7 @@ LEAST_SHARE = 1e-5
 LEAST_DIVERGENCE = 0.002
 _PRIOR = 20.0  # weight of the shorter context's distribution, in occurrences
 _WINDOW = 256
-_COUNT_BYTES, _CHUNK_BYTES = 2 << 20, 8 << 20
+_COUNT_BYTES, _CHUNK_BYTES = 12 << 20, 8 << 20
 
 
 def _plain(text: bytes) -> bytes:
@@ -48,27 +48,22 @@ def count_contexts(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, found, counts = texts_of(batch.column(0)), [], []
-            for lo, hi in slices_by_bytes(texts, _COUNT_BYTES):
-                lines = [bytes(DEPTH) + _plain(t) + b"\0" for t in texts[lo:hi]]
+            for _, part in text_blocks(batch.column(0), _COUNT_BYTES):
+                lines = [bytes(DEPTH) + _plain(t) + b"\0" for t in part]
                 body = np.frombuffer(b"".join(lines), np.uint8)
-                grams = np.zeros(len(body) - DEPTH, np.int64)
-                for j in range(DEPTH + 1):
-                    grams <<= 8
-                    grams |= body[j:len(body) - DEPTH + j]
                 # Runs that reach from one text into the padding of the next predict nothing.
-                real = np.ones(len(grams), bool)
-                ends = np.cumsum([len(x) for x in lines])[:-1]
-                for j in range(DEPTH):
-                    real[ends + j - DEPTH] = False
-                few, n = np.unique(grams[real], return_counts=True)
-                found.append(few)
-                counts.append(n)
-                if len(found) == 4 or hi == len(texts):  # merged before they leave the task, a few at a time
-                    each, place = np.unique(np.concatenate(found), return_inverse=True)
-                    n = np.bincount(place, np.concatenate(counts)).astype(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(each), pa.array(n)], ["gram", "n"])
-                    found, counts = [], []
+                unreal = (np.cumsum([len(x) for x in lines])[:-1, None] + np.arange(-DEPTH, 0)).ravel()
+                for lo in range(0, len(body) - DEPTH, _COUNT_BYTES):
+                    grams = np.zeros(min(_COUNT_BYTES, len(body) - DEPTH - lo), np.int64)
+                    for j in range(DEPTH + 1):
+                        grams <<= 8
+                        grams |= body[lo + j:lo + j + len(grams)]
+                    grams[unreal[(unreal >= lo) & (unreal < lo + len(grams))] - lo] = -1
+                    grams.sort()  # in place: this array is the largest thing that a task holds
+                    grams = grams[np.searchsorted(grams, 0):]
+                    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
+                    yield pa.RecordBatch.from_arrays([pa.array(grams[first]), pa.array(np.diff(first, append=len(grams)))],
+                                                     ["gram", "n"])
 
     return texts.select(text_col).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
@@ -191,17 +186,17 @@ def score_texts(docs: DataFrame, tree: SuffixTree, held: str, id_col: str = "doc
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, kept = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            texts = texts_of(batch.column(2))
-            for lo, hi in slices_by_bytes(texts, _CHUNK_BYTES):
+            for lo, texts in text_blocks(batch.column(2), _CHUNK_BYTES):
+                hi = lo + len(texts)
                 number, tokens, sizes = {b"\n": 0}, [], []  # a line feed is no word: it stands for the end
-                for text in texts[lo:hi]:
+                for text in texts:
                     words = space_words(text)
                     tokens += [number.setdefault(w, len(number)) for w in words]
                     tokens.append(0)
                     sizes.append(len(words) + 1)
                 tokens = np.array(tokens, np.int32)
                 learned = np.repeat([not h for h in kept[lo:hi]], sizes)
-                row = [uuid.uuid4().hex, ids[lo:hi], kept[lo:hi], sent.value.score_texts(texts[lo:hi]), sizes, tokens,
+                row = [uuid.uuid4().hex, ids[lo:hi], kept[lo:hi], sent.value.score_texts(texts), sizes, tokens,
                        [w.decode() for w in number], np.bincount(tokens[learned], minlength=len(number))]
                 kinds = [pa.string(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.float64()), pa.list_(pa.int64()),
                          pa.list_(pa.int32()), pa.list_(pa.string()), pa.list_(pa.int64())]
