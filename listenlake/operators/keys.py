@@ -24,6 +24,15 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | st
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def spread(deduplicated: DataFrame) -> DataFrame:
+    """The same rows, spread evenly, for a join whose other side has hot keys.
+
+    Spark splits a hot key only where both sides are shuffled for the join itself. A table
+    deduplicated by the join key is already in place and would keep the hot key in one task.
+    """
+    return deduplicated.hint("rebalance")
+
+
 def distinct_listens(listens: DataFrame) -> DataFrame:
     """Distinct ``(user_name, recording_msid, listened_at)``: a key stored twice counts once."""
     return listens.select(*LISTEN_KEY).dropDuplicates()

@@ -13,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from listenlake.operators.keys import canonical_tracks, distinct_listens
+from listenlake.operators.keys import canonical_tracks, distinct_listens, spread
 from listenlake.session import configure_session
 from listenlake.sources.tables import read_table
 
 
 def _track_artist(tracks: DataFrame) -> DataFrame:
-    return canonical_tracks(tracks).select("recording_msid", "artist_msid")
+    return spread(canonical_tracks(tracks).select("recording_msid", "artist_msid"))
 
 
 def top_tracks(listens: DataFrame, tracks: DataFrame, k: int = 10) -> DataFrame:
@@ -27,7 +27,7 @@ def top_tracks(listens: DataFrame, tracks: DataFrame, k: int = 10) -> DataFrame:
     counted = distinct_listens(listens).groupBy("recording_msid").agg(
         F.count(F.lit(1)).alias("listens"), F.count_distinct("user_name").alias("listeners"))
     top = counted.orderBy(F.desc("listens"), "recording_msid").limit(k)
-    names = canonical_tracks(tracks).select("recording_msid", "track_name")
+    names = canonical_tracks(tracks.join(top, "recording_msid", "left_semi")).select("recording_msid", "track_name")
     return (top.join(names, "recording_msid", "left")
             .select("recording_msid", "track_name", "listens", "listeners")
             .orderBy(F.desc("listens"), "recording_msid"))
@@ -100,8 +100,8 @@ def listens_enriched(listens: DataFrame, tracks: DataFrame, artists: DataFrame,
     t = canonical_tracks(tracks).select("recording_msid", "track_name", "artist_msid", "release_msid", "tracknumber")
     a = artists.groupBy("artist_msid").agg(F.min("artist_name").alias("artist_name"))
     r = releases.groupBy("release_msid").agg(F.min_by("release_name", "created_at").alias("release_name"))
-    return (distinct_listens(listens).join(t, "recording_msid", "left")
-            .join(a, "artist_msid", "left").join(r, "release_msid", "left")
+    return (distinct_listens(listens).join(spread(t), "recording_msid", "left")
+            .join(spread(a), "artist_msid", "left").join(spread(r), "release_msid", "left")
             .select("user_name", "recording_msid", "listened_at", "track_name", "artist_msid", "release_msid",
                     "tracknumber", "artist_name", "release_name"))
 

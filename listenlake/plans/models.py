@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from listenlake.operators.keys import distinct_listens
+from listenlake.operators.keys import canonical_tracks, distinct_listens, spread
 from listenlake.session import configure_session
 from listenlake.sources.tables import read_listens, read_table
 
@@ -71,37 +71,44 @@ def predict_user_churn(listens: DataFrame, horizon_days: int = 30) -> DataFrame:
 
     The model learns from the history cut ``horizon_days`` before its end (features
     before the cut, label: no listen in the following horizon) and then scores features
-    over the whole history: the chance of no listen in the next ``horizon_days``.
+    over the whole history: the chance of no listen in the next ``horizon_days``. A history
+    no longer than the horizon teaches nothing: its users get a NULL probability. Without
+    listens there are no rows.
     """
-    end = history_end(listens)
-    train = churn_training_set(listens, end - dt.timedelta(days=horizon_days), horizon_days)
-    model = churn_pipeline().fit(train)
-    scored = model.transform(user_activity_features(listens, end))
-    return scored.select("user_name", vector_to_array("probability")[1].alias("churn_probability"),
+    first = listens.agg(F.min("listened_at").cast("date")).first()[0]
+    end = history_end(listens) if first else dt.date(1970, 1, 1)
+    scored, chance = user_activity_features(listens, end), F.lit(None).cast("double")
+    cut = end - dt.timedelta(days=horizon_days)
+    if first and first < cut:
+        scored = churn_pipeline().fit(churn_training_set(listens, cut, horizon_days)).transform(scored)
+        chance = vector_to_array("probability")[1]
+    return scored.select("user_name", chance.alias("churn_probability"),
                          F.col("days_since_last").cast("int").alias("days_since_last"),
                          F.col("last_day").alias("last_listen_date"))
 
 
-def suggest_tags_for_untagged_tracks(listens: DataFrame, track_tags: DataFrame, k: int = 3) -> DataFrame:
+def suggest_tags_for_untagged_tracks(listens: DataFrame, tracks: DataFrame, track_tags: DataFrame,
+                                     k: int = 3) -> DataFrame:
     """``recording_msid, rank, tag, score``: up to ``k`` tags for each untagged recording.
 
-    Each user's tag profile is the share of their distinct tagged recordings carrying
-    each tag. An untagged recording (one with listens and no tag) scores a tag by summing
-    the profiles of its distinct listeners, so every listener counts once however often
-    they played it. Ties go to the tag in code-point order.
+    An untagged recording (one with listens and no tag) gets the tags that its artist's other
+    recordings carry. A tag scores the share of the artist's tagged listening that it covers,
+    where a recording counts by its distinct listeners. Ties go to the tag in code-point
+    order. Tags are ranked once for each artist, so the work grows with the recordings.
     """
-    pairs = listens.select("user_name", "recording_msid").distinct()
+    listeners = listens.select("user_name", "recording_msid").distinct().groupBy("recording_msid").agg(
+        F.count(F.lit(1)).alias("listeners"))
+    heard = listeners.join(canonical_tracks(tracks).select("recording_msid", "artist_msid"), "recording_msid")
     tags = track_tags.where(F.col("tag").isNotNull()).select("recording_msid", "tag").distinct()
-    tagged_recs = tags.select("recording_msid").distinct()
-    per_user_tag = pairs.join(tags, "recording_msid").groupBy("user_name", "tag").agg(F.count(F.lit(1)).alias("c"))
-    per_user = pairs.join(tagged_recs, "recording_msid").groupBy("user_name").agg(F.count(F.lit(1)).alias("total"))
-    profile = per_user_tag.join(per_user, "user_name").select(
-        "user_name", "tag", (F.col("c") / F.col("total")).alias("w"))
-    untagged = pairs.join(tagged_recs, "recording_msid", "left_anti")
-    scores = untagged.join(profile, "user_name").groupBy("recording_msid", "tag").agg(F.sum("w").alias("score"))
-    w = Window.partitionBy("recording_msid").orderBy(F.desc("score"), "tag")
-    return (scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("recording_msid", F.col("rank").cast("int"), "tag", "score"))
+    tagged = tags.select("recording_msid").distinct()
+    per_artist = heard.join(tagged, "recording_msid", "left_semi").groupBy("artist_msid").agg(
+        F.sum("listeners").alias("_total"))
+    scored = heard.join(tags, "recording_msid").groupBy("artist_msid", "tag").agg(F.sum("listeners").alias("_sum")).join(
+        per_artist, "artist_msid").select("artist_msid", "tag", (F.col("_sum") / F.col("_total")).alias("score"))
+    w = Window.partitionBy("artist_msid").orderBy(F.desc("score"), "tag")
+    best = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return heard.join(tagged, "recording_msid", "left_anti").join(spread(best), "artist_msid").select(
+        "recording_msid", F.col("rank").cast("int"), "tag", "score")
 
 
 def predict_user_churn_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +117,8 @@ def predict_user_churn_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def suggest_tags_for_untagged_tracks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     spark = configure_session(spark)
-    return suggest_tags_for_untagged_tracks(read_listens(spark, tables_dir), read_table(spark, tables_dir, "track_tags"))
+    return suggest_tags_for_untagged_tracks(read_listens(spark, tables_dir), read_table(spark, tables_dir, "tracks"),
+                                            read_table(spark, tables_dir, "track_tags"))
 
 
 def recommend_tracks_for_users(listens: DataFrame, tracks: DataFrame, k: int = 10) -> DataFrame:
@@ -122,9 +130,7 @@ def recommend_tracks_for_users(listens: DataFrame, tracks: DataFrame, k: int = 1
     ranking can hold the user's best ``k`` unplayed ones, so exactly those ranks are
     generated and equi-joined, never every pair of user and recording.
     """
-    from listenlake.operators.keys import canonical_tracks
-
-    artist_of = canonical_tracks(tracks).select("recording_msid", "artist_msid")
+    artist_of = spread(canonical_tracks(tracks).select("recording_msid", "artist_msid"))
     per_rec_user = distinct_listens(listens).groupBy("user_name", "recording_msid").agg(F.count(F.lit(1)).alias("n"))
     with_artist = per_rec_user.join(artist_of, "recording_msid")
     per_ua = with_artist.groupBy("user_name", "artist_msid").agg(

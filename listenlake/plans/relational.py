@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from listenlake.operators.build import build_listens
 from listenlake.operators.calendar import day_spine, trailing_window_days
-from listenlake.operators.keys import canonical_tracks
+from listenlake.operators.keys import canonical_tracks, spread
 from listenlake.operators.parse import parse_listen_lines
 from listenlake.plans.warehouse import Warehouse
 from listenlake.session import configure_session, fresh_dir
@@ -37,21 +37,24 @@ def date_spine(listens: DataFrame) -> DataFrame:
 
 def join_listens_tracks(listens: DataFrame, tracks: DataFrame) -> DataFrame:
     """Stored listens with a track row, each with its title: an inner many-to-one join."""
-    titles = canonical_tracks(tracks).select("recording_msid", "track_name")
+    titles = spread(canonical_tracks(tracks).select("recording_msid", "track_name"))
     return listens.join(titles, "recording_msid").select("user_name", "recording_msid", "listened_at", "track_name")
 
 
 def range_join_days(listens: DataFrame, window_days: int = 7) -> DataFrame:
     """``date, user_name``: each day with every user active in its trailing window.
 
-    A day with no activity in its window keeps one row with a NULL user (the left-outer
-    side). Each (user, day) is expanded to the days whose window holds it, an equi-join
-    instead of a range join.
+    A day with no activity in its window keeps one row with a NULL user. Each (user, day) is
+    expanded to the days whose window holds it. Only the distinct days meet the calendar, so
+    no task holds all users of a day.
     """
     pairs = listens.select("user_name", F.col("listened_at").cast("date").alias("d")).distinct()
-    spread = pairs.select("user_name", trailing_window_days(F.col("d"), window_days).alias("date")).distinct()
+    active = pairs.select("user_name", trailing_window_days(F.col("d"), window_days).alias("date")).distinct()
     spine = day_spine(pairs.withColumnRenamed("d", "date"), "date")
-    return spine.join(spread, "date", "left").select("date", "user_name")
+    last = pairs.agg(F.max("d").alias("last"))
+    inside = active.join(F.broadcast(last), F.col("date") <= F.col("last")).select("date", "user_name")
+    idle = spine.join(active.select("date").distinct(), "date", "left_anti")
+    return inside.unionByName(idle.select("date", F.lit(None).cast("string").alias("user_name")))
 
 
 def first_per_group(listens: DataFrame) -> DataFrame:

@@ -31,40 +31,43 @@ def test_churn_scores_every_user_once(spark, small):
 
 
 def test_tag_suggestions_match_plain_python(spark):
-    # Made-up listens and tags for the test.
+    # Made-up listens, tracks and tags for the test. Recording z has no track row, s no tagged sibling.
     t = dt.datetime(2019, 3, 1)
-    listens = [("u1", "r1", t), ("u1", "r2", t), ("u1", "x", t), ("u1", "x", t + dt.timedelta(hours=1)),
-               ("u2", "r1", t), ("u2", "x", t), ("u2", "y", t), ("u3", "r3", t), ("u3", "y", t)]
-    tags = [("r1", "rock"), ("r1", "Rock "), ("r2", "jazz"), ("r3", "jazz"), ("r3", "")]
+    listens = [("u1", "r1", t), ("u2", "r1", t), ("u1", "r2", t), ("u1", "x", t), ("u1", "x", t + dt.timedelta(hours=1)),
+               ("u3", "r3", t), ("u3", "y", t), ("u3", "z", t), ("u3", "s", t)]
+    artist_of = {"r1": "a", "r2": "a", "x": "a", "r3": "b", "y": "b", "s": "c"}
+    tags = [("r1", "rock"), ("r1", "Rock "), ("r1", "rock"), ("r2", "jazz"), ("r2", "rock"), ("r2", "live"), ("r3", ""), ("r3", None)]
     ldf = spark.createDataFrame(listens, "user_name string, recording_msid string, listened_at timestamp_ntz")
+    rows = [(rec, artist, f"title {rec}", t) for rec, artist in artist_of.items()]
+    kdf = spark.createDataFrame(rows, "recording_msid string, artist_msid string, track_name string, created_at timestamp_ntz")
     tdf = spark.createDataFrame(tags, "recording_msid string, tag string")
     got = {(r.recording_msid, r.rank): (r.tag, round(r.score, 9))
-           for r in suggest_tags_for_untagged_tracks(ldf, tdf).collect()}
-    tag_of = defaultdict(set)
+           for r in suggest_tags_for_untagged_tracks(ldf, kdf, tdf).collect()}
+    tag_of, heard = defaultdict(set), defaultdict(set)
     for rec, tag in tags:
-        tag_of[rec].add(tag)
-    played = defaultdict(set)
-    for u, rec, _ in listens:
-        played[u].add(rec)
-    profile = {}
-    for u, recs in played.items():
-        tagged = [r for r in recs if r in tag_of]
-        counts = defaultdict(int)
-        for r in tagged:
-            for tg in tag_of[r]:
-                counts[tg] += 1
-        profile[u] = {tg: c / len(tagged) for tg, c in counts.items()} if tagged else {}
+        if tag is not None:
+            tag_of[rec].add(tag)
+    for user, rec, _ in listens:
+        heard[rec].add(user)
     want = {}
-    for rec in {r for recs in played.values() for r in recs} - set(tag_of):
-        score = defaultdict(float)
-        for u, recs in played.items():
-            if rec in recs:
-                for tg, w in profile[u].items():
-                    score[tg] += w
-        ranked = sorted(score.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
-        for i, (tg, s) in enumerate(ranked, 1):
-            want[(rec, i)] = (tg, round(s, 9))
-    assert got == want
+    for rec in artist_of.keys() - tag_of.keys():
+        siblings = [r for r in tag_of if artist_of[r] == artist_of[rec]]
+        total, score = sum(len(heard[r]) for r in siblings), defaultdict(int)
+        for r in siblings:
+            for tag in tag_of[r]:
+                score[tag] += len(heard[r])
+        for i, (tag, s) in enumerate(sorted(score.items(), key=lambda kv: (-kv[1], kv[0]))[:3], 1):
+            want[(rec, i)] = (tag, round(s / total, 9))
+    assert got == want and ("x", 3) in got
+
+
+def test_churn_without_enough_history(spark):
+    # Made-up listens for the test.
+    schema = "user_name string, recording_msid string, listened_at timestamp_ntz"
+    assert predict_user_churn(spark.createDataFrame([], schema)).collect() == []
+    short = [("u", "r", dt.datetime(2019, 3, 1)), ("v", "r", dt.datetime(2019, 3, 9))]
+    got = {r.user_name: (r.churn_probability, r.days_since_last) for r in predict_user_churn(spark.createDataFrame(short, schema)).collect()}
+    assert got == {"u": (None, 9), "v": (None, 1)}
 
 
 def test_recommendations_match_exhaustive_scoring(spark, small):
