@@ -12,12 +12,13 @@ frequencies that ``score_texts`` returns beside it.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ LEAST_SHARE = 1e-5
 LEAST_DIVERGENCE = 0.002
 _PRIOR = 20.0  # weight of the shorter context's distribution, in occurrences
 _WINDOW = 256
-_COUNT_BYTES, _CHUNK_BYTES = 12 << 20, 8 << 20
+_COUNT_BYTES, _CHUNK_BYTES = 8 << 20, 4 << 20
 
 
 def _plain(text: bytes) -> bytes:
@@ -46,7 +47,7 @@ def count_contexts(texts: DataFrame, text_col: str = "text") -> DataFrame:
 
     The start of a text is padded with zero bytes, so shorter contexts are sums of these.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, part in text_blocks(batch.column(0), _COUNT_BYTES):
                 lines = [bytes(DEPTH) + _plain(t) + b"\0" for t in part]
@@ -65,7 +66,7 @@ def count_contexts(texts: DataFrame, text_col: str = "text") -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(grams[first]), pa.array(np.diff(first, append=len(grams)))],
                                                      ["gram", "n"])
 
-    return texts.select(text_col).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return texts.select(text_col).mapInArrow(count_runs, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -167,7 +168,7 @@ def train_suffix_tree(texts: DataFrame, text_col: str = "text", least_share: flo
     return _build(kept)
 
 
-_CHUNK = ("chunk string, ids array<long>, held array<boolean>, tree array<double>, sizes array<long>, tokens array<int>, "
+_CHUNK = ("chunk long, ids array<long>, held array<boolean>, tree array<double>, sizes array<long>, tokens array<int>, "
           "words array<string>, counts array<long>")
 
 
@@ -184,6 +185,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree, held: str, id_col: str = "doc
     sent = docs.sparkSession.sparkContext.broadcast(tree)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = count(TaskContext.get().partitionId() << 32)  # a task that runs again gives the same ones
         for batch in batches:
             ids, kept = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for lo, texts in text_blocks(batch.column(2), _CHUNK_BYTES):
@@ -196,9 +198,9 @@ def score_texts(docs: DataFrame, tree: SuffixTree, held: str, id_col: str = "doc
                     sizes.append(len(words) + 1)
                 tokens = np.array(tokens, np.int32)
                 learned = np.repeat([not h for h in kept[lo:hi]], sizes)
-                row = [uuid.uuid4().hex, ids[lo:hi], kept[lo:hi], sent.value.score_texts(texts), sizes, tokens,
+                row = [next(numbers), ids[lo:hi], kept[lo:hi], sent.value.score_texts(texts), sizes, tokens,
                        [w.decode() for w in number], np.bincount(tokens[learned], minlength=len(number))]
-                kinds = [pa.string(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.float64()), pa.list_(pa.int64()),
+                kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.float64()), pa.list_(pa.int64()),
                          pa.list_(pa.int32()), pa.list_(pa.string()), pa.list_(pa.int64())]
                 yield pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds)],
                                                  ["chunk", "ids", "held", "tree", "sizes", "tokens", "words", "counts"])
