@@ -26,8 +26,11 @@ def read_ndjson_inferred(spark: SparkSession, paths: str | list[str]) -> DataFra
 
 
 def _to_ddl(variant_schema: str) -> str:
-    """``OBJECT<a: BIGINT>`` as a Spark type string, field names quoted."""
-    ddl = variant_schema.replace("OBJECT<", "STRUCT<")
+    """``OBJECT<a: BIGINT>`` as a Spark type string, field names quoted.
+
+    A field that is null in every line has no type of its own and becomes text.
+    """
+    ddl = re.sub(r"(?<=[< ])VOID(?=[,>])", "STRING", variant_schema.replace("OBJECT<", "STRUCT<"))
     return re.sub(r"(?<=[<,] )?(?<=[<,])\s*([^<>,:`]+?):", lambda m: f"`{m.group(1).strip()}`:", ddl)
 
 

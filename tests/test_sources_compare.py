@@ -7,7 +7,7 @@ import os
 import tempfile
 
 from listenlake.plans.compare import compare_tables
-from listenlake.sources.inferred import read_ndjson_inferred, scan_ndjson_inferred
+from listenlake.sources.inferred import read_ndjson_inferred, scan_ndjson_inferred, stage_inferred
 
 # Made-up lines for the test.
 LINES = ['{"user_name":"a","listened_at":1,"extra":{"x":1}}', '{"user_name":"b","listened_at":"2"}',
@@ -53,3 +53,10 @@ def test_staging_is_created_once(spark):
     second = spark.createDataFrame([(0, "f", '{"user_name":"b"}')], "line_id long, landing_file string, value string")
     assert [r.user_name for r in stage_inferred(first, path).collect()] == ["a"]
     assert [r.user_name for r in stage_inferred(second, path).collect()] == ["a"]
+
+
+def test_field_that_is_always_null_can_be_staged(spark, tmp_path):
+    """Made-up lines in which one field and one list never hold a value."""
+    lines = spark.createDataFrame([(1, '{"a": null, "b": 1, "c": [null]}'), (2, '{"a": null, "b": 2}')], "line_id long, value string")
+    rows = stage_inferred(lines, str(tmp_path / "staged")).orderBy("line_id").collect()
+    assert [(r.a, r.b, r.c) for r in rows] == [(None, 1, [None]), (None, 2, None)]
