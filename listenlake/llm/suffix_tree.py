@@ -1,9 +1,13 @@
 """Language-model scores from a probabilistic suffix tree over the bytes of words.
 
-The tree keeps contexts of different lengths. A longer context stays only if it is frequent
+The tree keeps contexts of different lengths. A longer context stays only if it occurs often
 enough and its next-byte distribution diverges from that of the context without its oldest
 byte. Distributions are smoothed with those of shorter contexts. A text is scored byte by
-byte in the state of its longest kept suffix.
+byte with its longest kept suffix.
+
+The tree grows with the texts it learns from, so it is a stored table. It is dealt into
+buckets by the last three bytes of a context: all longer contexts lie in the same bucket.
+Texts ask each bucket once for the bytes they hold.
 
 A text is its lower-cased words with single spaces between them, and an end sign. So its
 probability compares with that of any model over the same words, such as the smoothed word
@@ -12,7 +16,7 @@ frequencies that ``score_texts`` returns beside it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -24,22 +28,110 @@ from pyspark.sql import functions as F
 
 from listenlake.llm.language_id import held_out
 from listenlake.llm.stage import stage
-from listenlake.llm.text import slices_by_bytes, space_words, text_blocks
+from listenlake.llm.text import space_words, text_blocks
 from listenlake.sources.tables import table_path
 
 DEPTH = 6
-# A context must make up this share of all positions. So each length keeps at most 100,000.
-LEAST_SHARE = 1e-5
+SHORT = 2  # contexts up to this length are few in any corpus, and every task holds them
+LEAST_COUNT = 20  # occurrences of a context
 # Gain in log-likelihood over the shorter context, in nats for each occurrence.
 LEAST_DIVERGENCE = 0.002
 _PRIOR = 20.0  # weight of the shorter context's distribution, in occurrences
-_WINDOW = 256
-_COUNT_BYTES, _CHUNK_BYTES = 8 << 20, 4 << 20
+_BUCKETS = 4093  # a prime, so that the remainder depends on all bytes
+_COUNT_BYTES, _CHUNK_BYTES = 8 << 20, 8 << 20
+_DEALT = "bucket long, chunk long, place long, size long, grams binary, counts binary"
 
 
-def _plain(text: bytes) -> bytes:
+def _line(words: Iterable[bytes]) -> bytes:
     """Words with single spaces; the zero byte is the end sign, so none stays inside."""
-    return b" ".join(space_words(text)).replace(b"\0", b"\x01")
+    return b" ".join(words).replace(b"\0", b"\x01") + b"\0"
+
+
+def _runs(lines: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
+    """Every run of ``DEPTH`` bytes and its next byte as a number, some megabytes at a time, with
+    the place of the first. Each line is padded with zero bytes in front."""
+    body = np.frombuffer(b"".join([bytes(DEPTH) + x for x in lines]), np.uint8)
+    # Runs that reach from one text into the padding of the next predict nothing.
+    unreal = (np.cumsum([len(x) + DEPTH for x in lines])[:-1, None] + np.arange(-DEPTH, 0)).ravel()
+    for lo in range(0, len(body) - DEPTH, _COUNT_BYTES):
+        grams = np.zeros(min(_COUNT_BYTES, len(body) - DEPTH - lo), np.int64)
+        for j in range(DEPTH + 1):
+            grams <<= 8
+            grams |= body[lo + j:lo + j + len(grams)]
+        grams[unreal[(unreal >= lo) & (unreal < lo + len(grams))] - lo] = -1
+        yield lo, grams
+
+
+def _firsts(values: np.ndarray) -> np.ndarray:
+    """Where each different one of sorted values begins."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
+
+
+def _sums(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(grams)
+    grams = grams[order]
+    first = _firsts(grams)
+    return grams[first], np.add.reduceat(n[order], first) if len(first) else n
+
+
+def _bucket(gram):
+    """The bucket of a run (a number, an array or a column), by the last three bytes of its context."""
+    return (gram % (1 << 32) - gram % (1 << 8)) % _BUCKETS
+
+
+def _deal(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(order, buckets, offsets): the order that brings buckets together, and where each begins."""
+    bucket = _bucket(grams).astype(np.int16)
+    order = np.argsort(bucket, kind="stable")
+    first = _firsts(bucket[order])
+    return order, bucket[order][first].astype(np.int64), np.append(first, len(grams))
+
+
+def _pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each range of numbers, compressed with the first bytes of all together, then the second ones."""
+    raw = values.view(np.uint8).reshape(len(values), values.itemsize)
+    return pa.array([pa.compress(raw[a:b].T.tobytes(), "zstd", asbytes=True) for a, b in zip(offsets, offsets[1:])], pa.binary())
+
+
+def _unpack(packed: list[bytes], sizes: np.ndarray, kind: type = np.int64) -> np.ndarray:
+    """The numbers of all ranges in one array."""
+    width, ends = np.dtype(kind).itemsize, np.cumsum(sizes)
+    raw = np.empty((int(np.sum(sizes)), width), np.uint8)
+    for x, n, end in zip(packed, sizes, ends):
+        raw[end - n:end] = np.frombuffer(pa.decompress(x, int(n) * width, "zstd", asbytes=True), np.uint8).reshape(width, n).T
+    return raw.view(kind).ravel()
+
+
+def _dealt(chunk: int, place: int, grams: np.ndarray, n: np.ndarray | None = None) -> pa.RecordBatch:
+    """A row for each bucket. Without ``n``, the rows ask for the chances of the runs."""
+    order, buckets, offsets = _deal(grams)
+    many = len(buckets)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(buckets), pa.array(np.full(many, chunk)), pa.array(np.full(many, place)), pa.array(np.diff(offsets)),
+         _pack(grams[order], offsets), pa.nulls(many, pa.binary()) if n is None else _pack(n[order], offsets)],
+        ["bucket", "chunk", "place", "size", "grams", "counts"])
+
+
+def _whole_buckets(batches: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs and their summed counts, some whole buckets at a time; the input is sorted by bucket."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    limit = _COUNT_BYTES // 4
+    joined = lambda: _sums(*(np.concatenate(x) for x in zip(*held)))
+    for grams, n in batches:
+        if not len(grams):
+            continue
+        bucket = _bucket(grams)
+        cut = int(np.searchsorted(bucket, bucket[-1]))
+        if cut or held and _bucket(held[0][0][0]) != bucket[-1]:
+            held.append((grams[:cut], n[:cut]))
+            yield joined()
+            held, limit = [], _COUNT_BYTES // 4
+        held.append((grams[cut:].copy(), n[cut:].copy()))
+        if sum(len(g) for g, _ in held) > limit:
+            held = [joined()]
+            limit = max(limit, 2 * len(held[0][0]))
+    if held:
+        yield joined()
 
 
 def count_contexts(texts: DataFrame, text_col: str = "text") -> DataFrame:
@@ -50,125 +142,162 @@ def count_contexts(texts: DataFrame, text_col: str = "text") -> DataFrame:
     def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, part in text_blocks(batch.column(0), _COUNT_BYTES):
-                lines = [bytes(DEPTH) + _plain(t) + b"\0" for t in part]
-                body = np.frombuffer(b"".join(lines), np.uint8)
-                # Runs that reach from one text into the padding of the next predict nothing.
-                unreal = (np.cumsum([len(x) for x in lines])[:-1, None] + np.arange(-DEPTH, 0)).ravel()
-                for lo in range(0, len(body) - DEPTH, _COUNT_BYTES):
-                    grams = np.zeros(min(_COUNT_BYTES, len(body) - DEPTH - lo), np.int64)
-                    for j in range(DEPTH + 1):
-                        grams <<= 8
-                        grams |= body[lo + j:lo + j + len(grams)]
-                    grams[unreal[(unreal >= lo) & (unreal < lo + len(grams))] - lo] = -1
+                for _, grams in _runs([_line(space_words(t)) for t in part]):
                     grams.sort()  # in place: this array is the largest thing that a task holds
                     grams = grams[np.searchsorted(grams, 0):]
-                    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
-                    yield pa.RecordBatch.from_arrays([pa.array(grams[first]), pa.array(np.diff(first, append=len(grams)))],
-                                                     ["gram", "n"])
-
-    return texts.select(text_col).mapInArrow(count_runs, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+                    first = _firsts(grams)
+                    yield _dealt(0, 0, grams[first], np.diff(first, append=len(grams)))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for grams, n in _whole_buckets(tuple(_unpack(b.column(c).to_pylist(), b.column("size").to_numpy()) for c in ("grams", "counts"))
+                                       for b in batches):
+            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
+
+    return texts.select(text_col).mapInArrow(count_runs, _DEALT).repartition("bucket").sortWithinPartitions("bucket").select(
+        "size", "grams", "counts").mapInArrow(merge, "gram long, n long")
+
+
+class _Level:
+    """Kept contexts of one length: how often each next byte followed them."""
+
+    def __init__(self, length: int, grams: np.ndarray, n: np.ndarray):
+        first = _firsts(grams >> 8)
+        self.mask, self.grams, self.n, self.contexts = (1 << 8 * (length + 1)) - 1, grams, n, grams[first] >> 8
+        self.sizes = np.add.reduceat(n, first) if len(first) else n
+
+    def refine(self, grams: np.ndarray, chance: np.ndarray) -> np.ndarray:
+        """The chance of each run's last byte, given that by shorter contexts."""
+        if not len(self.grams):
+            return chance
+        own = grams & self.mask
+        at = np.minimum(np.searchsorted(self.contexts, own >> 8), len(self.contexts) - 1)
+        place = np.minimum(np.searchsorted(self.grams, own), len(self.grams) - 1)
+        n = np.where(self.grams[place] == own, self.n[place], 0)
+        return np.where(self.contexts[at] == own >> 8, (n + _PRIOR * chance) / (self.sizes[at] + _PRIOR), chance)
+
+
+def _prune(grams: np.ndarray, n: np.ndarray, lengths: range, above: tuple[np.ndarray, np.ndarray] | None, least_count: int,
+           least_divergence: float) -> tuple[list[tuple[np.ndarray, np.ndarray]], tuple[np.ndarray, np.ndarray] | None]:
+    """Runs and counts of the kept contexts of each length, and the shares of next bytes at the last
+    length. ``above`` has those of the length before the first. The empty context always stays."""
+    kept = []
+    for length in lengths:
+        runs, counts = _sums(grams & (1 << 8 * (length + 1)) - 1, n)
+        first = _firsts(runs >> 8)
+        if len(first):
+            sizes, many = np.add.reduceat(counts, first), np.diff(first, append=len(runs))
+            share = counts / np.repeat(sizes, many)
+            if above:
+                shorter = above[1][np.searchsorted(above[0], runs & (1 << 8 * length) - 1)]
+                gain = np.add.reduceat(share * np.log(share / shorter), first)
+                stays = np.repeat((sizes >= least_count) & (gain >= least_divergence), many)
+            else:
+                stays = np.ones(len(runs), bool)
+            above = runs, share
+            runs, counts = runs[stays], counts[stays]
+        kept.append((runs, counts))
+    return kept, above
 
 
 @dataclass
 class SuffixTree:
-    """An automaton: the next state and log10 probability for each state and byte."""
-
-    column: np.ndarray  # for each byte; bytes that no text had share one
-    move: np.ndarray    # states x columns
-    score: np.ndarray   # states x columns
-    start: int
-
-    def score_texts(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of each text with its end."""
-        total = np.zeros(len(texts))
-        step, score, width = self.move.ravel(), self.score.ravel(), self.move.shape[1]
-        for lo, hi in slices_by_bytes(texts):
-            lines = [_plain(t) + b"\0" for t in texts[lo:hi]]
-            # Windows overlap by the depth of the tree, after which the state no longer depends on the start.
-            body = self.column[np.frombuffer(b"".join(bytes(DEPTH) + x + bytes(-len(x) % _WINDOW) for x in lines), np.uint8)]
-            counts = np.array([-(-len(x) // _WINDOW) for x in lines])
-            begins = np.cumsum(counts * _WINDOW + DEPTH) - counts * _WINDOW - DEPTH
-            owner = np.repeat(np.arange(len(lines)), counts)
-            inside = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-            at = begins[owner] + inside * _WINDOW
-            length = np.minimum(np.array([len(x) for x in lines])[owner] - inside * _WINDOW, _WINDOW)
-            for a in range(0, len(at), 8192):
-                part = slice(a, a + 8192)
-                state, sums = np.full(len(at[part]), self.start, np.int32), np.zeros(len(at[part]))
-                for t in range(DEPTH + int(length[part].max())):
-                    index = state * width + body[at[part] + t]
-                    if t >= DEPTH:
-                        sums += np.where(t - DEPTH < length[part], score[index], 0)
-                    state = step[index]
-                total[lo:hi] += np.bincount(owner[part], sums, len(lines))
-        return total
-
-
-def _build(kept: dict[bytes, np.ndarray]) -> SuffixTree:
-    """The automaton of kept contexts, each with the counts of its next bytes; the empty one is there."""
-    chance: dict[bytes, np.ndarray] = {}
-    for context in sorted(kept, key=len):
-        n = kept[context]
-        shorter = np.full(256, 1 / 256) if not context else chance[next(
-            context[i:] for i in range(1, len(context) + 1) if context[i:] in chance)]
-        chance[context] = (n + _PRIOR * shorter) / (n.sum() + _PRIOR)
-    # A state for each beginning of a kept context: the longest such suffix tells the longest kept one.
-    states = sorted({c[:i] for c in kept for i in range(len(c) + 1)}, key=lambda c: (len(c), c))
-    number = {c: i for i, c in enumerate(states)}
-    used = np.flatnonzero(kept[b""])
-    column = np.full(256, len(used), np.int32)
-    column[used] = np.arange(len(used))
-    pick = np.append(used, next((b for b in range(256) if b not in set(used)), 0))
-    move = np.zeros((len(states), len(pick)), np.int32)
-    score = np.empty((len(states), len(pick)), np.float32)
-    longer: list[list[int]] = [[] for _ in states]
-    for i, c in enumerate(states[1:], 1):
-        longer[number[c[:-1]]].append(i)
-    for i, c in enumerate(states):
-        if c:  # moves of the next shorter state, but for those into longer contexts
-            move[i] = move[number[next(c[j:] for j in range(1, len(c) + 1) if c[j:] in number)]]
-        for k in longer[i]:
-            move[i, column[states[k][-1]]] = k
-        score[i] = np.log10(next(chance[c[j:]] for j in range(len(c) + 1) if c[j:] in chance)[pick])
-    start = 0
-    for _ in range(DEPTH):
-        start = int(move[start, column[0]])
-    return SuffixTree(column, move, score, start)
-
-
-def train_suffix_tree(texts: DataFrame, text_col: str = "text", least_share: float = LEAST_SHARE,
+    short: list[tuple[np.ndarray, np.ndarray]]  # runs and counts of contexts up to the length SHORT
+    long: DataFrame  # those of longer ones: a row for each bucket and length (``place``)
+
+
+def train_suffix_tree(texts: DataFrame, text_col: str = "text", least_count: int = LEAST_COUNT,
                       least_divergence: float = LEAST_DIVERGENCE) -> SuffixTree:
-    """Learn from all texts. Counting and pruning run on the executors; only kept contexts,
-    at most ``DEPTH / least_share`` of them, come to the Spark driver. Without texts, all
-    bytes are equally likely."""
+    """Learn from all texts. Only contexts of up to ``SHORT`` bytes come to the Spark driver.
+    Without texts, all bytes are equally likely."""
     grams = stage(count_contexts(texts, text_col), "contexts")
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    kept: dict[bytes, np.ndarray] = {b"": np.zeros(256)}
-    above = None
-    for d in range(DEPTH + 1):
-        context = F.shiftright("gram", 8).bitwiseAND((1 << 8 * d) - 1)
-        # Shorter contexts of a frequent one are frequent too, so each level needs only these of the one before.
-        level = stage(
-            grams.groupBy(context.alias("context"), F.col("gram").bitwiseAND(255).alias("next")).agg(F.sum("n").alias("n"))
-            .groupBy("context").agg(F.sum("n").alias("size"), F.collect_list(F.struct("next", "n")).alias("counts"))
-            .where(F.col("size") >= least_share * total), "frequent-contexts")
-        each = level.select("context", "size", F.inline("counts"))
-        if above is None:
-            chosen = level
-        else:
-            share = F.col("n") / F.col("size")
-            diverging = each.withColumn("shorter", F.col("context").bitwiseAND((1 << 8 * (d - 1)) - 1)).join(
-                above, ["shorter", "next"]).groupBy("context").agg(F.sum(share * F.log(share / F.col("chance"))).alias("gain"))
-            chosen = level.join(diverging.where(F.col("gain") >= least_divergence), "context")
-        for row in chosen.select("context", "counts").toLocalIterator():
-            counts = kept.setdefault(row.context.to_bytes(d, "big"), np.zeros(256))
-            for following, n in row.counts:
-                counts[following] = n
-        above = each.select(F.col("context").alias("shorter"), "next", (F.col("n") / F.col("size")).alias("chance"))
-    return _build(kept)
-
-
-_CHUNK = ("chunk long, ids array<long>, held array<boolean>, tree array<double>, sizes array<long>, tokens array<int>, "
+    ends = grams.groupBy(F.col("gram").bitwiseAND((1 << 8 * (SHORT + 1)) - 1).alias("gram")).agg(F.sum("n").alias("n")).toArrow()
+    short, above = _prune(*(ends.column(c).to_numpy() for c in ("gram", "n")), range(SHORT + 1), None, least_count, least_divergence)
+    sent = texts.sparkSession.sparkContext.broadcast(above)
+
+    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lengths = range(SHORT + 1, DEPTH + 1)
+        for part in _whole_buckets(tuple(b.column(i).to_numpy() for i in (0, 1)) for b in batches):
+            for length, (runs, n) in zip(lengths, _prune(*part, lengths, sent.value, least_count, least_divergence)[0]):
+                if len(runs):
+                    yield _dealt(-1, length, runs, n)
+
+    bucket = _bucket(F.col("gram"))
+    return SuffixTree(short, stage(grams.repartition(bucket).sortWithinPartitions(bucket).mapInArrow(prune, _DEALT), "suffix-tree"))
+
+
+def _lines(chunk: pa.RecordBatch, k: int) -> list[bytes]:
+    """The lines of the k-th chunk's texts, from its numbered words."""
+    words = [w.encode() for w in chunk.column("words")[k].as_py()]
+    tokens = chunk.column("tokens")[k].values.to_numpy().tolist()
+    ends = np.cumsum(chunk.column("sizes")[k].values.to_numpy()).tolist()
+    return [_line(map(words.__getitem__, tokens[a:b - 1])) for a, b in zip([0, *ends], ends)]
+
+
+def _chances(chunks: DataFrame, tree: SuffixTree) -> DataFrame:
+    """(chunk, chances): log10 chances of the different runs of each chunk, by place and bucket."""
+    sent = chunks.sparkSession.sparkContext.broadcast(tree.short)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                for lo, grams in _runs(_lines(batch, k)):
+                    grams.sort()
+                    grams = grams[np.searchsorted(grams, 0):]
+                    yield _dealt(batch.column("chunk")[k].as_py(), lo, grams[_firsts(grams)])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        short = [_Level(length, *x) for length, x in enumerate(sent.value)]
+        long, at = [], -1
+        for batch in batches:
+            bucket, chunk, size = (batch.column(c).to_numpy() for c in ("bucket", "chunk", "size"))
+            grams, ends = _unpack(batch.column("grams").to_pylist(), size), np.append(0, np.cumsum(size))
+            found = np.zeros(len(grams), np.float32)
+            for a, b in zip(first := _firsts(bucket), np.append(first[1:], len(bucket))):
+                if bucket[a] != at:
+                    long, at = [], bucket[a]
+                while a < b and chunk[a] < 0:  # the tree's rows come first
+                    long.append(_Level(batch.column("place")[int(a)].as_py(), grams[ends[a]:ends[a + 1]].copy(),
+                                       _unpack([batch.column("counts")[int(a)].as_py()], size[a:a + 1])))
+                    a += 1
+                asked = grams[ends[a]:ends[b]]
+                chance = np.full(len(asked), 1 / 256)
+                for level in short + long:
+                    chance = level.refine(asked, chance)
+                found[ends[a]:ends[b]] = np.log10(chance)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("chunk", "place", "bucket", "size")), _pack(found, ends)],
+                ["chunk", "place", "bucket", "size", "chances"]).filter(pa.array(chunk >= 0))
+
+    order = ["bucket", "chunk", "place"]
+    return (chunks.select("chunk", "sizes", "tokens", "words").mapInArrow(ask, _DEALT).union(tree.long)
+            .repartition("bucket").sortWithinPartitions(*order)
+            .mapInArrow(answer, "chunk long, place long, bucket long, size long, chances binary")
+            .groupBy("chunk").agg(F.collect_list(F.struct("place", "bucket", "size", "chances")).alias("chances")))
+
+
+def _tree_scores(lines: list[bytes], answers: pa.StructArray) -> np.ndarray:
+    """log10 probability of each line."""
+    place, bucket, size = (answers.field(i).to_numpy() for i in range(3))
+    asked = np.lexsort((bucket, place))
+    chances = _unpack(answers.field(3).take(pa.array(asked)).to_pylist(), size[asked], np.float32)
+    owner = np.repeat(np.arange(len(lines), dtype=np.int32), [len(x) + DEPTH for x in lines])
+    total, done = np.zeros(len(lines)), 0
+    for lo, grams in _runs(lines):
+        order = np.argsort(grams)
+        grams = grams[order]
+        skip = int(np.searchsorted(grams, 0))
+        order, grams = order[skip:], grams[skip:]
+        first = _firsts(grams)
+        each = np.empty(len(first), np.float32)
+        each[_deal(grams[first])[0]] = chances[done:done + len(first)]
+        done += len(first)
+        many = np.diff(first, append=len(grams))
+        del grams
+        total += np.bincount(owner[lo:][order], np.repeat(each, many), len(lines))
+    return total
+
+
+_CHUNK = ("chunk long, ids array<long>, held array<boolean>, sizes array<long>, tokens array<int>, "
           "words array<string>, counts array<long>")
 
 
@@ -181,9 +310,8 @@ def score_texts(docs: DataFrame, tree: SuffixTree, held: str, id_col: str = "doc
 
     Texts are numbered by word in chunks of a few megabytes. Each chunk asks once for the
     counts of its different words, so a join never sees a row for every word of the corpus.
+    It asks the tree in the same way for the chances of its different runs of bytes.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(tree)
-
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = count(TaskContext.get().partitionId() << 32)  # a task that runs again gives the same ones
         for batch in batches:
@@ -198,12 +326,12 @@ def score_texts(docs: DataFrame, tree: SuffixTree, held: str, id_col: str = "doc
                     sizes.append(len(words) + 1)
                 tokens = np.array(tokens, np.int32)
                 learned = np.repeat([not h for h in kept[lo:hi]], sizes)
-                row = [next(numbers), ids[lo:hi], kept[lo:hi], sent.value.score_texts(texts), sizes, tokens,
+                row = [next(numbers), ids[lo:hi], kept[lo:hi], sizes, tokens,
                        [w.decode() for w in number], np.bincount(tokens[learned], minlength=len(number))]
-                kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.float64()), pa.list_(pa.int64()),
-                         pa.list_(pa.int32()), pa.list_(pa.string()), pa.list_(pa.int64())]
+                kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.list_(pa.int32()),
+                         pa.list_(pa.string()), pa.list_(pa.int64())]
                 yield pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds)],
-                                                 ["chunk", "ids", "held", "tree", "sizes", "tokens", "words", "counts"])
+                                                 ["chunk", "ids", "held", "sizes", "tokens", "words", "counts"])
 
     chunks = stage(docs.select(F.col(id_col).cast("long"), F.coalesce(F.col(held), F.lit(False)), F.col(text_col))
                    .mapInArrow(pack, _CHUNK), "numbered-texts")
@@ -227,11 +355,13 @@ def score_texts(docs: DataFrame, tree: SuffixTree, held: str, id_col: str = "doc
                 base = np.add.reduceat(np.log10((each + 0.1) / (total + 0.1 * (different + 1))), starts)
                 yield pa.RecordBatch.from_arrays(
                     [of("ids"), of("held"), of("sizes"), pa.array(np.add.reduceat((each > 0).astype(np.int64), starts)),
-                     pa.array(np.full(len(sizes), total, np.int64)), pa.array(base), of("tree")],
+                     pa.array(np.full(len(sizes), total, np.int64)), pa.array(base),
+                     pa.array(_tree_scores(_lines(batch, k), of("chances")))],
                     [id_col, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return chunks.select("chunk", "ids", "held", "sizes", "tokens", "tree").join(asked, "chunk", "left").mapInArrow(
-        score, f"{id_col} long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return chunks.select("chunk", "ids", "held", "sizes", "tokens", "words").join(asked, "chunk", "left") \
+        .join(_chances(chunks, tree), "chunk").mapInArrow(
+            score, f"{id_col} long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:

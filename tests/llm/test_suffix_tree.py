@@ -11,27 +11,55 @@ from listenlake.llm import suffix_tree
 from listenlake.llm.suffix_tree import DEPTH
 
 
-def test_automaton_agrees_with_a_search_for_the_longest_suffix():
+def tree_scores(spark, tree, texts):
+    rows = spark.createDataFrame([(i, t, False) for i, t in enumerate(texts)], "doc_id long, text string, held boolean")
+    return [r.score for r in sorted(suffix_tree.score_texts(rows, tree, "held").collect())]
+
+
+@pytest.mark.parametrize("block", [8 << 20, 100])
+def test_scores_agree_with_a_search_for_the_longest_suffix(spark, monkeypatch, block):
+    monkeypatch.setattr(suffix_tree, "_COUNT_BYTES", block)
+    monkeypatch.setattr(suffix_tree, "_CHUNK_BYTES", 2 * block)
     rng = np.random.default_rng(2)
-    kept = {b"": rng.integers(1, 9, 256).astype(float)}
-    for _ in range(60):
-        kept[bytes(rng.choice(list(b"\0ab c"), rng.integers(1, 7)).tolist())] = rng.integers(0, 50, 256).astype(float)
-    tree = suffix_tree._build(kept)
+    draw = lambda n: bytes(rng.choice(list(b"aab c"), n).tolist()).decode()
+    learned = [draw(n) for n in (0, 1, 90, 400, 900)] + ["abcabc " * 40]
+    line = lambda text: bytes(DEPTH) + b" ".join(text.encode().split()) + b"\0"
+    counts = {}
+    for x in map(line, learned):
+        for i in range(DEPTH, len(x)):
+            for j in range(i - DEPTH, i + 1):
+                counts.setdefault(x[j:i], Counter())[x[i]] += 1
+
+    def gain(context):
+        n, above = counts[context], counts[context[1:]]
+        return sum(k / n.total() * math.log(k / n.total() / (above[b] / above.total())) for b, k in n.items())
+
+    kept = {c for c, n in counts.items() if not c or n.total() >= 9 and gain(c) >= 0.02}
+    assert {len(c) for c in kept} == set(range(DEPTH + 1)) and len(kept) < len(counts)
 
     def chance(context, byte):
-        n = kept[context]
+        n = counts[context]
         shorter = 1 / 256 if not context else chance(
             next(context[i:] for i in range(1, len(context) + 1) if context[i:] in kept), byte)
-        return (n[byte] + 20 * shorter) / (n.sum() + 20)
+        return (n[byte] + 20 * shorter) / (n.total() + 20)
 
-    texts = [bytes(rng.choice(list(b"ab c"), n).tolist()) for n in (0, 1, 5, 255, 256, 257, 700)]
-    for text, got in zip(texts, tree.score_texts(texts)):
-        line = bytes(DEPTH) + b" ".join(text.split()) + b"\0"
-        want = sum(math.log10(chance(next(line[j:i] for j in range(i - DEPTH, i + 1) if line[j:i] in kept), line[i]))
-                   for i in range(DEPTH, len(line)))
+    texts = [draw(n) for n in (0, 1, 5, 255, 256, 257, 700)] + ["xa abcabc"]
+    tree = suffix_tree.train_suffix_tree(spark.createDataFrame([(t,) for t in learned], "text string"),
+                                         least_count=9, least_divergence=0.02)
+    for text, got in zip(texts, tree_scores(spark, tree, texts), strict=True):
+        x = line(text)
+        want = sum(math.log10(chance(next(x[j:i] for j in range(i - DEPTH, i + 1) if x[j:i] in kept), x[i]))
+                   for i in range(DEPTH, len(x)))
         assert got == pytest.approx(want, rel=1e-4)
 
 
+def test_a_large_source_does_not_displace_the_contexts_of_a_small_one(spark):
+    small, large = [("quiz jinx",)] * 60, [("the other " * 100_000,)] * 8
+    tree = suffix_tree.train_suffix_tree(spark.createDataFrame(small + large, "text string"))
+    # After the first letter each byte is certain, and its context was seen 60 times.
+    assert tree_scores(spark, tree, ["quiz jinx"])[0] > 10 * math.log10(60 / 80)
+
+
 def test_contexts_are_counted_within_texts(spark):
     texts = ["ab  AB", None, "b", "abab " * 30]
     got = {r.gram: r.n for r in suffix_tree.count_contexts(spark.createDataFrame([(t,) for t in texts], "text string")).collect()}
@@ -65,5 +93,5 @@ def test_document_scores(spark, small, tmp_path):
 def test_no_texts(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, held boolean")
     tree = suffix_tree.train_suffix_tree(empty)
-    assert tree.score_texts([b"ab"])[0] == pytest.approx(-3 * math.log10(256), rel=1e-5)
+    assert tree_scores(spark, tree, ["ab"])[0] == pytest.approx(-3 * math.log10(256), rel=1e-5)
     assert suffix_tree.score_texts(empty, tree, "held").count() == 0
