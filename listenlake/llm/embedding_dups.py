@@ -2,7 +2,7 @@
 
 Vectors are scaled to length 1. In each of several tables, Gaussian projections are shifted
 and cut into steps; vectors that fall into the same steps share a bucket. Only vectors of
-one bucket and label are compared. With the default parameters, a pair at the threshold
+one bucket, label and length are compared. With the default parameters, a pair at the threshold
 shares a bucket with a chance of about 0.96, and closer pairs almost surely.
 """
 
@@ -23,16 +23,20 @@ TABLES, PROJECTIONS, STEP = 24, 16, 2.5
 TILE = 1024
 
 
-def _unit(vectors: list) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers and unit vectors (doubles) of the usable ones among equally long vectors."""
-    size = max((len(v) for v in vectors if v is not None), default=0)
-    rows = np.array([i for i, v in enumerate(vectors) if v is not None and len(v) == size > 0 and None not in v], np.int64)
-    found = np.array([vectors[i] for i in rows], float).reshape(len(rows), size)
-    with np.errstate(all="ignore"):
-        found /= np.abs(found).max(1, keepdims=True, initial=0)  # so that squares neither vanish nor overflow
-        found /= np.linalg.norm(found, axis=1, keepdims=True)
-    good = np.isfinite(found).all(1)
-    return rows[good], found[good]
+def _units(vectors: list) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers and unit vectors (doubles) of the usable vectors of each length."""
+    places: dict[int, list[int]] = {}
+    for i, vector in enumerate(vectors):
+        if vector and None not in vector:
+            places.setdefault(len(vector), []).append(i)
+    for rows in map(np.array, places.values()):
+        found = np.array([vectors[i] for i in rows], float)
+        with np.errstate(all="ignore"):
+            found /= np.abs(found).max(1, keepdims=True)  # so that squares neither vanish nor overflow
+            found /= np.linalg.norm(found, axis=1, keepdims=True)
+        good = np.isfinite(found).all(1)
+        if good.any():
+            yield rows[good], found[good]
 
 
 def bucket_keys(unit: np.ndarray, tables: int = TABLES, projections: int = PROJECTIONS, step: float = STEP) -> np.ndarray:
@@ -81,30 +85,30 @@ def embedding_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     ``n_links`` counts the other vectors of the same label found at a cosine of at least
     ``threshold``, ``component_id`` is the smallest id that links reach, and ``kept`` marks
     it. Vectors without a label, and vectors that are null, zero, or hold a null or
-    non-finite component, link with nothing. Rows that repeat an id count as one vector.
+    non-finite component, link with nothing. Vectors of different lengths never link. Rows that repeat an id count as one vector.
     A bucket of many vectors is compared in tiles of about ``TILE`` by ``TILE``.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector"))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, unit = _unit(batch.column("vector").to_pylist())
-            if len(at):
+            for at, unit in _units(batch.column("vector").to_pylist()):
                 kept = batch.take(pa.array(at))
                 yield pa.RecordBatch.from_arrays(
                     [kept.column("id"), kept.column("label"), pa.array([u.tobytes() for u in unit], pa.binary()),
-                     pa.array(list(bucket_keys(unit)), pa.list_(pa.int64()))], ["id", "label", "unit", "keys"])
+                     pa.array(list(bucket_keys(unit)), pa.list_(pa.int64())), pa.array(np.full(len(at), unit.shape[1]))],
+                    ["id", "label", "unit", "keys", "length"])
 
     label_type = rows.schema["label"].dataType.simpleString()
     usable = rows.where(F.col("id").isNotNull() & F.col("label").isNotNull()).dropDuplicates(["id"])
     marked = stage(usable.mapInArrow(mark, f"id {rows.schema['id'].dataType.simpleString()}, label {label_type}, "
-                                           "unit binary, keys array<bigint>"), "vector-keys")
-    held = marked.select("id", "label", F.posexplode("keys").alias("table", "key"))
-    buckets = stage(held.groupBy("label", "table", "key").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select(
-        "label", "table", "key", F.ceil(F.col("size") / TILE).cast("int").alias("parts")), "vector-buckets")
-    placed = held.join(buckets, ["label", "table", "key"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")) \
+                                           "unit binary, keys array<bigint>, length long"), "vector-keys")
+    held = marked.select("id", "label", "length", F.posexplode("keys").alias("table", "key"))
+    buckets = stage(held.groupBy("label", "length", "table", "key").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select(
+        "label", "length", "table", "key", F.ceil(F.col("size") / TILE).cast("int").alias("parts")), "vector-buckets")
+    placed = held.join(buckets, ["label", "length", "table", "key"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "id", "table", "part", F.xxhash64("label", "key", F.least("part", "other"), F.greatest("part", "other")).alias("tile"),
+        "id", "table", "part", F.xxhash64("label", "length", "key", F.least("part", "other"), F.greatest("part", "other")).alias("tile"),
         F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"))
     order = ["table", "tile", "one", "two"]
     tiles = placed.join(marked, "id").select(*order, "part", "id", "label", "unit", "keys").repartition(*order) \
