@@ -193,11 +193,15 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          max_bits: int = 3) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: that with the smallest id.
 
-    The id tells documents apart: rows that repeat a kept id stay, and so do rows without one.
+    Id and fingerprint tell documents apart, so a text stays when another one under its id is
+    a copy. Rows that repeat a kept document's id in its group stay, and so do rows without an id.
     """
     groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
-    copies = stage(groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("__copy")), "copies")
-    return docs.join(copies, F.col(f"`{id_col}`") == F.col("__copy"), "left_anti")
+    copies = stage(groups.where(F.col(id_col) != F.col("component_id")).select(
+        F.col(id_col).alias("__copy"), F.col("simhash").alias("__copied")).distinct(), "copies")
+    marked = add_fingerprint(docs, text_col, shingle_words, "__simhash")
+    return marked.join(copies, (F.col(f"`{id_col}`") == F.col("__copy")) & (F.col("__simhash") == F.col("__copied")),
+                       "left_anti").drop("__simhash")
 
 
 def simhash_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,6 +84,12 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_another_text_under_the_id_of_a_copy_stays(spark):
+    rows = [(1, "a b c d"), (5, "a b c  d"), (5, "quite another text"), (7, "quite another  text")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
+
+
 def test_components_of_long_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(70)] + [(500, i) for i in range(501, 560)] + [(800, 800), (None, 3)]
     got = {r.node: r.component for r in components.connected_components(
