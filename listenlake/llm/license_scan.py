@@ -66,7 +66,8 @@ class NoticeSearch:
             self.seeds.add_word(piece, (len(piece), places))
         if at:
             self.seeds.make_automaton()
-        self.patterns = [regex.compile(f"(?b)(?:{regex.escape(n.text, literal_spaces=True)}){{e<={n.errors}}}")
+        # The next match is tightened (?e); the best one of a window (?b) would hide those before it.
+        self.patterns = [regex.compile(f"(?e)(?:{regex.escape(n.text, literal_spaces=True)}){{e<={n.errors}}}")
                          for n in notices]
 
     def find(self, text: str) -> list[tuple[int, int, int, int]]:

@@ -37,6 +37,12 @@ def test_every_notice_is_found_within_its_errors(seed):
     assert search.find(" the license of this dance hall is on the wall ") == []
 
 
+def test_adjacent_notices_are_all_found():
+    search = license_scan.NoticeSearch(license_scan.notices_with_errors())
+    found = search.find(" all rights reserve all rights reserved ")  # an invented misspelling
+    assert [(start, errors) for _, start, _, errors in found] == [(1, 1), (20, 0)]
+
+
 def test_labels_of_documents(spark, tmp_path):
     rows = [(1, "Licensed undr the Apache Licnse v2"), (2, "MIT License"), (3, "nothing here"), (4, None)]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
