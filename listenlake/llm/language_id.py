@@ -197,11 +197,12 @@ def _has_letters(text: bytes) -> bool:
     return any(c.isalpha() for c in text.decode("utf-8", "replace"))
 
 
-def label_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+def label_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", prefix: str = "") -> DataFrame:
     """``docs`` with ``lang_pred`` and its ``score``, the mean probability over all letters.
 
     Null texts, and texts without a letter in any script, are ``und`` with score 0; so is
-    everything if the model knows no language. Columns of these names are replaced.
+    everything if the model knows no language. Columns of these names are replaced; a ``prefix``
+    for the new ones keeps them.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -218,8 +219,8 @@ def label_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text
                     [min(1.0, float(p)) if ok else 0.0 for p, ok in zip(chance.max(1), known)]]
         return work
 
-    return add_text_columns(docs, text_col, [StructField("lang_pred", StringType(), False),
-                                             StructField("score", DoubleType(), False)], start)
+    return add_text_columns(docs, text_col, [StructField(f"{prefix}lang_pred", StringType(), False),
+                                             StructField(f"{prefix}score", DoubleType(), False)], start)
 
 
 def held_out(id_col: str, parts: int, part: int) -> Column:

@@ -32,7 +32,7 @@ def shard_of(key: str | Column, weights: list[float]) -> Column:
 
 
 def assign_shards(docs: DataFrame, weights: list[float], key_col: str = "doc_id") -> DataFrame:
-    """``docs`` with the ``shard`` of each record; no rows move."""
+    """``docs`` with the ``shard`` of each record; no rows move. An existing column ``shard`` is replaced."""
     return docs.withColumn("shard", shard_of(F.col(f"`{key_col}`"), weights))
 
 

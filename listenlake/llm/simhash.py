@@ -200,7 +200,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     copies = stage(groups.where(F.col(id_col) != F.col("component_id")).select(
         F.col(id_col).alias("__copy"), F.col("simhash").alias("__copied")).distinct(), "copies")
     marked = add_fingerprint(docs, text_col, shingle_words, "__simhash")
-    return marked.join(copies, (F.col(f"`{id_col}`") == F.col("__copy")) & (F.col("__simhash") == F.col("__copied")),
+    # Merged at every size, so that a small corpus shows what a large one costs.
+    return marked.join(copies.hint("merge"), (F.col(f"`{id_col}`") == F.col("__copy")) & (F.col("__simhash") == F.col("__copied")),
                        "left_anti").drop("__simhash")
 
 

@@ -72,17 +72,20 @@ def add_text_columns(df: DataFrame, text_col: str, fields: list[StructField],
     kept = [f for f in df.schema.fields if f.name.lower() not in new]
     names = [f.name for f in kept]
     # The text travels in a column of its own, so that a replaced or renamed one does no harm.
-    source = df.select(*[F.col(f"`{n}`") for n in names], F.col(f"`{text_col}`").alias("__text")) \
-        if text_col not in names else df.select(*[F.col(f"`{n}`") for n in names])
-    read = text_col if text_col in names else "__text"
+    source = df.select(*[F.col(f"`{n}`") for n in names], *([F.col(f"`{text_col}`")] if text_col not in names else []))
+    carried = source.columns
+    # Numbers stand for names on the way, because mapInArrow takes a name with a dot for a field.
+    numbered = [StructField(f"_{i}", f.dataType, f.nullable) for i, f in enumerate(kept + fields)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
             if batch.num_rows:
-                columns = work(texts_of(batch.column(read)), batch)
+                batch = batch.rename_columns(carried)
+                columns = work(texts_of(batch.column(text_col)), batch)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(n) for n in names] + [c if isinstance(c, pa.Array) else pa.array(c) for c in columns],
-                    names + [f.name for f in fields])
+                    [f.name for f in numbered])
 
-    return source.mapInArrow(run, StructType(kept + fields))
+    return source.toDF(*[f"_{i}" for i in range(len(carried))]).mapInArrow(run, StructType(numbered)).toDF(
+        *names, *[f.name for f in fields])

@@ -13,14 +13,17 @@ def test_stages(spark, tmp_path):
     passage = " ".join(f"item{i}" for i in range(12))
     rows += [(1000, rows[5][1], "en", "src0", 1), (1001, rows[5][1].replace(" ", "\n"), None, None, 1), (1002, "12 34", "en", "src1", 1),
              (1003, None, "en", None, None), (1004, text("en") + " " + passage, "en", "src2", 1)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    # The last three columns are the user's own, under names that stages use or that need quoting.
+    docs = spark.createDataFrame([(*row, 0.5, "mine", row[0]) for row in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long, score double, shard string, `a.b` long")
     spark.createDataFrame([(7, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
     seen = []
     for name, apply in corpus_pipeline.STAGES[:4]:
         docs = apply(spark, docs, str(tmp_path))
-        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "score", "shard", "a.b"]
+        assert {(r["score"], r["shard"], r["a.b"] - r["doc_id"]) for r in docs.collect()} == {(0.5, "mine", 0)}
         seen.append([r.doc_id for r in docs.collect()])
     known, single, clean, mixed = seen
     assert sorted(known) == sorted(set(r[0] for r in rows) - {1002, 1003})
@@ -28,4 +31,4 @@ def test_stages(spark, tmp_path):
     assert sorted(clean) == sorted(set(single) - {1004})
     assert set(mixed) < set(clean) and max(map(mixed.count, set(mixed))) in (2, 3)
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.count() == len(mixed) and result.columns[-1] == "shard"
+    assert result.count() == len(mixed) and {r["shard"] for r in result.collect()} <= set(range(16))
