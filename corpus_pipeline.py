@@ -23,8 +23,8 @@ SHARDS = 16
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with letters in a language that the labelled documents teach."""
-    marked = language_id.label_languages(docs, language_id.train_language_model(docs))
-    return marked.where(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
+    marked = language_id.label_languages(docs, language_id.train_language_model(docs), prefix="__found_")
+    return marked.where(F.col("__found_lang_pred") != language_id.UNKNOWN).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
