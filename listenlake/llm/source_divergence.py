@@ -13,6 +13,7 @@ Shares are whole numbers of billionths, so all results are exact.
 
 from __future__ import annotations
 
+import heapq
 import math
 import string
 from bisect import bisect_left
@@ -176,27 +177,33 @@ def shares(counts: np.ndarray, total: np.ndarray) -> np.ndarray:
 
 def _compare(counted: DataFrame, sizes: dict[int, tuple[str, int]], starts: dict[int, int], sources: dict[str, dict[str, int]],
              totals: dict[str, np.ndarray], top_terms: int) -> DataFrame:
-    """(lang, source, item, place, value) of each section. ``place`` is the ordinal of a term, null for another source."""
+    """(lang, source, item, place, value), added up over the sections of a task. ``place`` is the ordinal
+    of a term, null for another source."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        apart = {lang: np.zeros((len(of), len(of)), np.int64) for lang, of in sources.items()}
+        most: dict[tuple[str, str], list[tuple[int, int, str]]] = defaultdict(list)
         for batch in batches:
             for k in range(batch.num_rows):
                 section, *parts = (batch.column(c)[k].as_py() for c in ("section", "arcs", "targets", "numbers", "final", "counts"))
                 lang, size = sizes[section]
-                names, counts = list(sources[lang]), unpack(parts.pop(), np.int64).reshape(-1, size)
+                counts = unpack(parts.pop(), np.int64).reshape(-1, size)
                 built, share = Transducer.unpacked(parts), shares(counts, totals[lang][:-1, None])
                 whole = shares(counts.sum(axis=0), totals[lang][-1])
-                for s, name in enumerate(names):
+                for s, name in enumerate(sources[lang]):
                     away = share[s] - share
-                    apart = (away * away // share).sum(axis=1)
+                    apart[lang][s] += (away * away // share).sum(axis=1)
                     more = np.flatnonzero((counts[s] > 0) & (share[s] > whole))
                     value = (share[s, more] - whole[more]) ** 2 // whole[more]
                     best = np.argsort(-value, kind="stable")[:top_terms]
-                    others = [i for i in range(len(names)) if i != s]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * (len(others) + len(best)), pa.string()), pa.array([name] * (len(others) + len(best)), pa.string()),
-                         pa.array([names[i] for i in others] + [built.term(int(t)).decode() for t in more[best]], pa.string()),
-                         pa.array([None] * len(others) + (starts[section] + more[best]).tolist(), pa.int64()),
-                         pa.array(np.append(apart[others], value[best]), pa.int64())], ["lang", "source", "item", "place", "value"])
+                    found = [(-int(value[i]), starts[section] + int(more[i]), built.term(int(more[i])).decode()) for i in best]
+                    most[lang, name] = heapq.nsmallest(top_terms, most[lang, name] + found)
+        for lang, of in sources.items():
+            for s, name in enumerate(of):
+                rows = [(lang, name, item, None, int(n)) for item, n in zip(of, apart[lang][s]) if n]
+                rows += [(lang, name, term, place, -value) for value, place, term in most[lang, name]]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), [pa.string()] * 3 + [pa.int64()] * 2)],
+                                                     ["lang", "source", "item", "place", "value"])
 
     return counted.drop("totals").mapInArrow(compare, "lang string, source string, item string, place long, value long")
 
