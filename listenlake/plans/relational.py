@@ -51,8 +51,8 @@ def range_join_days(listens: DataFrame, window_days: int = 7) -> DataFrame:
     pairs = listens.select("user_name", F.col("listened_at").cast("date").alias("d")).distinct()
     active = pairs.select("user_name", trailing_window_days(F.col("d"), window_days).alias("date")).distinct()
     spine = day_spine(pairs.withColumnRenamed("d", "date"), "date")
-    last = pairs.agg(F.max("d").alias("last"))
-    inside = active.join(F.broadcast(last), F.col("date") <= F.col("last")).select("date", "user_name")
+    last = listens.agg(F.max(F.col("listened_at").cast("date"))).scalar()
+    inside = active.where(F.col("date") <= last).select("date", "user_name")
     idle = spine.join(active.select("date").distinct(), "date", "left_anti")
     return inside.unionByName(idle.select("date", F.lit(None).cast("string").alias("user_name")))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -43,13 +44,18 @@ def scratch_root(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not master.startswith("local") or master.startswith("local-cluster"):
         raise ValueError("spark.checkpoint.dir must name a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="listenlake-")
     spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def lasting_dir(spark: SparkSession, purpose: str, tables_dir: str) -> str:
+    """The folder under the scratch root for what a job keeps of the tables in ``tables_dir``, the same in every run."""
+    return f"{scratch_root(spark)}/{purpose}-{zlib.crc32(tables_dir.rstrip('/').encode()):08x}"
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the scratch root for one run of one job."""
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
 from listenlake.plans.compare import compare_tables
-from listenlake.sources.inferred import read_ndjson_inferred, scan_ndjson_inferred, stage_inferred
+from listenlake.sources.inferred import inferred_events, read_ndjson_inferred, scan_ndjson_inferred, stage_inferred
 
 # Made-up lines for the test.
 LINES = ['{"user_name":"a","listened_at":1,"extra":{"x":1}}', '{"user_name":"b","listened_at":"2"}',
@@ -60,3 +61,19 @@ def test_field_that_is_always_null_can_be_staged(spark, tmp_path):
     lines = spark.createDataFrame([(1, '{"a": null, "b": 1, "c": [null]}'), (2, '{"a": null, "b": 2}')], "line_id long, value string")
     rows = stage_inferred(lines, str(tmp_path / "staged")).orderBy("line_id").collect()
     assert [(r.a, r.b, r.c) for r in rows] == [(None, 1, [None]), (None, 2, None)]
+
+
+def test_fields_with_clashing_names_all_survive(spark, tmp_path):
+    """Made-up lines whose names differ in case only, equal ``line_id``, or need quoting."""
+    values = ['{"user_name": "a", "line_id": 7, "x": {"Ab": 1, "ab": 2}}', '{"User_Name": "B", "user_name": "b", "a.b, <c>`": {"k:1": [1]}}',
+              json.dumps({"user_name": 5, "it's \"": True, "e": {}})]
+    lines = spark.createDataFrame(list(enumerate(values)), "line_id long, value string")
+    staged = stage_inferred(lines, str(tmp_path / "staged"))
+    names = {f.metadata.get("json_field"): f.name for f in staged.schema.fields}
+    assert names == {None: "line_id", "user_name": "user_name", "User_Name": "User_Name_2", "line_id": "line_id_2", "x": "x", "e": "e",
+                     "a.b, <c>`": "a.b, <c>`", "it's \"": "it's \""}
+    rows = {r["line_id"]: r for r in staged.collect()}
+    assert (rows[1]["User_Name_2"], rows[0]["User_Name_2"], rows[0]["line_id_2"], rows[2]["it's \""]) == ("B", None, 7, True)
+    assert rows[1]["a.b, <c>`"]["k:1"] == [1] and rows[0]["x"].toPython() == {"Ab": 1, "ab": 2}
+    events = {r["line_id"]: r for r in inferred_events(staged).collect()}
+    assert [events[i]["user_name"] for i in range(3)] == ["a", "b", "5"] and events[0]["track_metadata"] is None
