@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listenlake.llm.stage import stage
+from listenlake.session import stage
 
 MAX_ROUNDS = 60
 

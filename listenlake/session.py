@@ -6,7 +6,7 @@ import tempfile
 import uuid
 import zlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs: UTC wall clock for date arithmetic, adaptive execution for
 # runtime re-planning (partition coalescing, skew splitting), and last-wins repeated keys
@@ -59,3 +59,13 @@ def lasting_dir(spark: SparkSession, purpose: str, tables_dir: str) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the scratch root for one run of one job."""
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to a new folder under the scratch root and read back.
+
+    Later steps read the files instead of computing ``df`` again, also after an executor is lost.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
