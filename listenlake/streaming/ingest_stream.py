@@ -11,6 +11,8 @@ to ``quarantine/load_id=S<N>``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,15 +26,17 @@ STREAM_LOAD_PREFIX = "S"
 
 def start_ingest_stream(spark: SparkSession, landing_dir: str, warehouse: Warehouse, checkpoint_dir: str,
                         fmt: str = "parquet", max_files_per_trigger: int | None = 64,
-                        available_now: bool = True):
+                        available_now: bool = True, load: Callable[[DataFrame, str], None] | None = None):
     """Start the stream; with ``available_now`` it processes the files present, then stops.
 
     Each micro-batch is one load (a dozen small Spark jobs), so batches take many files
-    (``max_files_per_trigger``) rather than one.
+    (``max_files_per_trigger``) rather than one. ``load`` replaces ``ingest_validated``; it takes
+    the lines of a batch and its load id.
     """
+    load = load or (lambda lines, load_id: ingest_validated(spark, lines, warehouse, load_id=load_id))
+
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = with_line_ids(batch, batch_id)
-        ingest_validated(spark, lines, warehouse, load_id=f"{STREAM_LOAD_PREFIX}{batch_id:010d}")
+        load(with_line_ids(batch, batch_id), f"{STREAM_LOAD_PREFIX}{batch_id:010d}")
 
     writer = (read_landing_stream(spark, landing_dir, fmt, max_files_per_trigger).writeStream
               .foreachBatch(load_batch).option("checkpointLocation", checkpoint_dir))
