@@ -40,6 +40,7 @@ _PRIOR = 20.0  # weight of the shorter context's distribution, in occurrences
 _BUCKETS = 4093  # a prime, so that the remainder depends on all bytes
 _COUNT_BYTES, _CHUNK_BYTES = 8 << 20, 8 << 20
 _DEALT = "bucket long, chunk long, place long, size long, grams binary, counts binary"
+_MERGED = "size long, grams binary, counts binary"
 
 
 def _line(words: Iterable[bytes]) -> bytes:
@@ -75,7 +76,7 @@ def _sums(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bucket(gram):
-    """The bucket of a run (a number, an array or a column), by the last three bytes of its context."""
+    """The bucket of a run (a number or an array), by the last three bytes of its context."""
     return (gram % (1 << 32) - gram % (1 << 8)) % _BUCKETS
 
 
@@ -134,11 +135,9 @@ def _whole_buckets(batches: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator
         yield joined()
 
 
-def count_contexts(texts: DataFrame, text_col: str = "text") -> DataFrame:
-    """(gram, n): occurrences of every run of ``DEPTH`` bytes and its next byte, over all texts.
-
-    The start of a text is padded with zero bytes, so shorter contexts are sums of these.
-    """
+def _merged_contexts(texts: DataFrame, text_col: str) -> DataFrame:
+    """(size, grams, counts): occurrences of every run of ``DEPTH`` bytes and its next byte, over all
+    texts. Each row holds some whole buckets, packed, so later steps need not bring them together again."""
     def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, part in text_blocks(batch.column(0), _COUNT_BYTES):
@@ -151,10 +150,37 @@ def count_contexts(texts: DataFrame, text_col: str = "text") -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for grams, n in _whole_buckets(tuple(_unpack(b.column(c).to_pylist(), b.column("size").to_numpy()) for c in ("grams", "counts"))
                                        for b in batches):
-            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
+            whole = np.array([0, len(grams)])
+            yield pa.RecordBatch.from_arrays([pa.array([len(grams)]), _pack(grams, whole), _pack(n, whole)], ["size", "grams", "counts"])
 
     return texts.select(text_col).mapInArrow(count_runs, _DEALT).repartition("bucket").sortWithinPartitions("bucket").select(
-        "size", "grams", "counts").mapInArrow(merge, "gram long, n long")
+        "size", "grams", "counts").mapInArrow(merge, _MERGED)
+
+
+def _each_merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs and counts of each row of merged contexts."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            size = np.array([batch.column("size")[k].as_py()])
+            yield tuple(_unpack([batch.column(c)[k].as_py()], size) for c in ("grams", "counts"))
+
+
+def _sum_ends(merged: DataFrame, length: int) -> DataFrame:
+    """(gram, n): occurrences of every run of ``length`` bytes and its next byte."""
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for grams, n in _each_merged(batches):
+            grams, n = _sums(grams & (1 << 8 * (length + 1)) - 1, n)
+            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
+
+    return merged.mapInArrow(shorten, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def count_contexts(texts: DataFrame, text_col: str = "text") -> DataFrame:
+    """(gram, n): occurrences of every run of ``DEPTH`` bytes and its next byte, over all texts.
+
+    The start of a text is padded with zero bytes, so shorter contexts are sums of these.
+    """
+    return _sum_ends(_merged_contexts(texts, text_col), DEPTH)
 
 
 class _Level:
@@ -209,20 +235,19 @@ def train_suffix_tree(texts: DataFrame, text_col: str = "text", least_count: int
                       least_divergence: float = LEAST_DIVERGENCE) -> SuffixTree:
     """Learn from all texts. Only contexts of up to ``SHORT`` bytes come to the Spark driver.
     Without texts, all bytes are equally likely."""
-    grams = stage(count_contexts(texts, text_col), "contexts")
-    ends = grams.groupBy(F.col("gram").bitwiseAND((1 << 8 * (SHORT + 1)) - 1).alias("gram")).agg(F.sum("n").alias("n")).toArrow()
+    merged = stage(_merged_contexts(texts, text_col), "contexts")
+    ends = _sum_ends(merged, SHORT).toArrow()
     short, above = _prune(*(ends.column(c).to_numpy() for c in ("gram", "n")), range(SHORT + 1), None, least_count, least_divergence)
     sent = texts.sparkSession.sparkContext.broadcast(above)
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = range(SHORT + 1, DEPTH + 1)
-        for part in _whole_buckets(tuple(b.column(i).to_numpy() for i in (0, 1)) for b in batches):
+        for part in _each_merged(batches):
             for length, (runs, n) in zip(lengths, _prune(*part, lengths, sent.value, least_count, least_divergence)[0]):
                 if len(runs):
                     yield _dealt(-1, length, runs, n)
 
-    bucket = _bucket(F.col("gram"))
-    return SuffixTree(short, stage(grams.repartition(bucket).sortWithinPartitions(bucket).mapInArrow(prune, _DEALT), "suffix-tree"))
+    return SuffixTree(short, stage(merged.mapInArrow(prune, _DEALT), "suffix-tree"))
 
 
 def _lines(chunk: pa.RecordBatch, k: int) -> list[bytes]:
