@@ -14,6 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -115,18 +116,20 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", phrases: dict[str, st
             for text in texts:
                 words = letter_words(text)
                 line = b" " + b" ".join(words) + b" "
+                spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
+                before = lambda at: int(np.searchsorted(spaces, at))  # the number of spaces before a place
                 counts.append(len(words))
                 spans = []
                 for phrase, more, label in wanted:
                     at = line.find(phrase)
                     while at >= 0:
-                        first = line.count(b" ", 0, at)
+                        first = before(at)
                         spans.append({"label": label, "first_word": first, "last_word": first + more, "errors": 0})
                         at = line.find(phrase, at + 1)
                 exact.append(sorted(spans, key=lambda s: (s["first_word"], s["label"])))
                 # One character for each byte, so that positions agree.
-                near.append([{"label": search.notices[k].label, "first_word": max(0, line.count(b" ", 0, a + 1) - 1),
-                              "last_word": max(0, line.count(b" ", 0, b) - 1), "errors": errors}
+                near.append([{"label": search.notices[k].label, "first_word": max(0, before(a + 1) - 1),
+                              "last_word": max(0, before(b) - 1), "errors": errors}
                              for k, a, b, errors in search.find(line.decode("latin-1"))])
             kind = pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("last_word", pa.int64()),
                                        ("errors", pa.int64())]))

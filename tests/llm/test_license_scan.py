@@ -1,8 +1,10 @@
 """License phrases against a plain search; notices with planted spelling errors."""
 
 import random
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from listenlake.llm import license_scan
 from tests.llm.test_decontaminate import words
@@ -50,3 +52,14 @@ def test_labels_of_documents(spark, tmp_path):
     assert (got[1].base_labels, got[1].labels, got[1].n_base, got[1].first_word) == ("", "apache", 0, None)
     assert (got[2].base_labels, got[2].labels, got[2].last_word, got[2].score) == ("mit", "mit", 0, 1.0)
     assert got[3].labels == got[4].labels == "" and got[4].n_words == 0 and got[3].score == 0
+
+
+def test_long_text_full_of_notices(spark):
+    """Places are looked up, not counted from the start of the text for each one."""
+    n = 100_000
+    docs = spark.createDataFrame([(1, "all rights reserved and more " * n), (2, None)], "doc_id long, text string")
+    start = time.monotonic()
+    found = {r["doc_id"]: tuple(r)[1:] for r in license_scan.scan_licenses(docs).select(
+        "doc_id", "n_words", F.size("notices"), F.array_max("notices.first_word"), F.array_max("notices.last_word")).collect()}
+    assert time.monotonic() - start < 60
+    assert found == {1: (5 * n, n, 5 * (n - 1), 5 * (n - 1) + 2), 2: (0, 0, None, None)}
