@@ -16,6 +16,9 @@ frequencies that ``score_texts`` returns beside it.
 
 from __future__ import annotations
 
+import math
+import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count
@@ -27,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.llm.language_id import held_out
+from listenlake.llm.packing import pack, unpack_bytes
 from listenlake.llm.stage import stage
 from listenlake.llm.text import space_words, text_blocks
 from listenlake.sources.tables import table_path
@@ -250,14 +254,107 @@ def train_suffix_tree(texts: DataFrame, text_col: str = "text", least_count: int
     return SuffixTree(short, stage(merged.mapInArrow(prune, _DEALT), "suffix-tree"))
 
 
+def _words(chunk: pa.RecordBatch, k: int) -> list[bytes]:
+    """The different words of the k-th chunk by number; the first is empty and stands for the end."""
+    return unpack_bytes(chunk.column("words")[k].as_py()).split(b"\n")
+
+
+def _tokens(chunk: pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """(numbers of the words of all texts, tokens of each text) of the k-th chunk."""
+    sizes = chunk.column("sizes")[k].values.to_numpy()
+    return _unpack([chunk.column("tokens")[k].as_py()], np.array([sizes.sum()]), np.int32), sizes
+
+
 def _lines(chunk: pa.RecordBatch, k: int) -> list[bytes]:
     """The lines of the k-th chunk's texts, from its numbered words."""
-    words = [w.encode() for w in chunk.column("words")[k].as_py()]
-    tokens = chunk.column("tokens")[k].values.to_numpy().tolist()
-    ends = np.cumsum(chunk.column("sizes")[k].values.to_numpy()).tolist()
+    words, (tokens, sizes) = _words(chunk, k), _tokens(chunk, k)
+    tokens, ends = tokens.tolist(), np.cumsum(sizes).tolist()
     return [_line(map(words.__getitem__, tokens[a:b - 1])) for a, b in zip([0, *ends], ends)]
 
 
+def _word_sections(words: list[bytes], sections: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(order, sections, offsets): the order that brings the words of a section together, and where each begins."""
+    section = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % sections
+    order = np.argsort(section, kind="stable")
+    first = _firsts(section[order])
+    return order, section[order][first], np.append(first, len(words))
+
+
+_SENT_WORDS = "section long, chunk long, size long, words binary, counts binary"
+
+
+def _word_row(section: int, chunk: int, words: list[bytes], n: np.ndarray | None) -> pa.RecordBatch:
+    counts = pa.nulls(1, pa.binary()) if n is None else _pack(n, np.array([0, len(n)]))
+    return pa.RecordBatch.from_arrays(
+        [pa.array([section]), pa.array([chunk]), pa.array([len(words)]), pa.array([pack(np.frombuffer(b"\n".join(words), np.uint8))], pa.binary()),
+         counts], ["section", "chunk", "size", "words", "counts"])
+
+
+def _send_words(chunks: DataFrame, sections: int, learned: bool) -> DataFrame:
+    """The different words of each chunk by section: the learned ones with their counts, or all without."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                words, chunk = _words(batch, k), batch.column("chunk")[k].as_py()
+                n = _unpack([batch.column("counts")[k].as_py()], np.array([len(words)])) if learned else None
+                if learned:
+                    words, n = [w for w, many in zip(words, n.tolist()) if many], n[n > 0]
+                order, found, offsets = _word_sections(words, sections)
+                for section, a, b in zip(found.tolist(), offsets, offsets[1:]):
+                    at = order[a:b]
+                    yield _word_row(section, chunk, [words[i] for i in at.tolist()], n[at] if learned else None)
+
+    return chunks.select("chunk", "words", "counts").mapInArrow(send, _SENT_WORDS)
+
+
+def _each_sent(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, list[bytes], np.ndarray | None]]:
+    for batch in batches:
+        for section, chunk, size, words, counts in zip(*(batch.column(c).to_pylist() for c in ("section", "chunk", "size", "words", "counts"))):
+            yield section, chunk, unpack_bytes(words).split(b"\n"), _unpack([counts], np.array([size])) if counts else None
+
+
+def _count_words(chunks: DataFrame, sections: int) -> DataFrame:
+    """The learned words of all chunks with their counts: a row for each section. A task holds the different
+    words of one section."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def done() -> pa.RecordBatch:
+            n = np.fromiter(known.values(), np.int64, len(known))
+            return _word_row(at, -1, list(known), n).append_column("total", pa.array([n.sum()]))
+
+        at, known = None, Counter()
+        for section, _, words, n in _each_sent(batches):
+            if section != at:
+                if known:
+                    yield done()
+                at, known = section, Counter()
+            for word, many in zip(words, n.tolist()):
+                known[word] += many
+        if known:
+            yield done()
+
+    return _send_words(chunks, sections, True).repartition("section").sortWithinPartitions("section").mapInArrow(
+        add, _SENT_WORDS + ", total long")
+
+
+def _word_counts(chunks: DataFrame, known: DataFrame, sections: int) -> DataFrame:
+    """(chunk, found): the learned counts of each chunk's different words, by section."""
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, counts = None, {}
+        for section, chunk, words, n in _each_sent(batches):
+            if section != at:
+                at, counts = section, {}
+            if n is not None:  # the section's own row comes first
+                counts = dict(zip(words, n.tolist()))
+                continue
+            found = np.fromiter((counts.get(w, 0) for w in words), np.int64, len(words))
+            yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([section]), pa.array([len(words)]), _pack(found, np.array([0, len(words)]))],
+                                             ["chunk", "section", "size", "counts"])
+
+    return (_send_words(chunks, sections, False).union(known.drop("total")).repartition("section").sortWithinPartitions("section", "chunk")
+            .mapInArrow(answer, "chunk long, section long, size long, counts binary")
+            .groupBy("chunk").agg(F.collect_list(F.struct("section", "size", "counts")).alias("found")))
+
+
 def _chances(chunks: DataFrame, tree: SuffixTree) -> DataFrame:
     """(chunk, chances): log10 chances of the different runs of each chunk, by place and bucket."""
     sent = chunks.sparkSession.sparkContext.broadcast(tree.short)
@@ -322,8 +419,7 @@ def _tree_scores(lines: list[bytes], answers: pa.StructArray) -> np.ndarray:
     return total
 
 
-_CHUNK = ("chunk long, ids array<long>, held array<boolean>, sizes array<long>, tokens array<int>, "
-          "words array<string>, counts array<long>")
+_CHUNK = "chunk long, ids array<long>, held array<boolean>, sizes array<long>, tokens binary, words binary, counts binary"
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree, held: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -334,16 +430,17 @@ def score_texts(docs: DataFrame, tree: SuffixTree, held: str, id_col: str = "doc
     texts are empty and have the end only.
 
     Texts are numbered by word in chunks of a few megabytes. Each chunk asks once for the
-    counts of its different words, so a join never sees a row for every word of the corpus.
-    It asks the tree in the same way for the chances of its different runs of bytes.
+    counts of its different words, packed by section of the vocabulary, so neither a join nor
+    a shuffle sees a row for every word. It asks the tree in the same way for the chances of
+    its different runs of bytes. Ids are returned as long numbers.
     """
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = count(TaskContext.get().partitionId() << 32)  # a task that runs again gives the same ones
         for batch in batches:
             ids, kept = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for lo, texts in text_blocks(batch.column(2), _CHUNK_BYTES):
                 hi = lo + len(texts)
-                number, tokens, sizes = {b"\n": 0}, [], []  # a line feed is no word: it stands for the end
+                number, tokens, sizes = {b"": 0}, [], []  # no word is empty: this stands for the end
                 for text in texts:
                     words = space_words(text)
                     tokens += [number.setdefault(w, len(number)) for w in words]
@@ -351,31 +448,30 @@ def score_texts(docs: DataFrame, tree: SuffixTree, held: str, id_col: str = "doc
                     sizes.append(len(words) + 1)
                 tokens = np.array(tokens, np.int32)
                 learned = np.repeat([not h for h in kept[lo:hi]], sizes)
-                row = [next(numbers), ids[lo:hi], kept[lo:hi], sizes, tokens,
-                       [w.decode() for w in number], np.bincount(tokens[learned], minlength=len(number))]
-                kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.list_(pa.int32()),
-                         pa.list_(pa.string()), pa.list_(pa.int64())]
-                yield pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds)],
-                                                 ["chunk", "ids", "held", "sizes", "tokens", "words", "counts"])
+                counts, whole = np.bincount(tokens[learned], minlength=len(number)), lambda x: np.array([0, len(x)])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([next(numbers)]), pa.array([ids[lo:hi]], pa.list_(pa.int64())), pa.array([kept[lo:hi]], pa.list_(pa.bool_())),
+                     pa.array([sizes], pa.list_(pa.int64())), _pack(tokens, whole(tokens)),
+                     pa.array([pack(np.frombuffer(b"\n".join(number), np.uint8))], pa.binary()), _pack(counts, whole(counts))],
+                    ["chunk", "ids", "held", "sizes", "tokens", "words", "counts"])
 
     chunks = stage(docs.select(F.col(id_col).cast("long"), F.coalesce(F.col(held), F.lit(False)), F.col(text_col))
-                   .mapInArrow(pack, _CHUNK), "numbered-texts")
-    words = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "of")).select(
-        "chunk", "place", F.col("of.words").alias("word"), F.col("of.counts").alias("n"))
-    known = stage(words.where("n > 0").groupBy("word").agg(F.sum("n").alias("count")), "word-counts")
-    seen = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    asked = words.select("chunk", "place", "word").join(known.hint("merge"), "word").groupBy("chunk").agg(
-        F.collect_list("place").alias("places"), F.collect_list("count").alias("found"))
+                   .mapInArrow(pack_texts, _CHUNK), "numbered-texts")
+    # A section's share of the vocabulary and the number of its rows both grow more slowly than the corpus.
+    sections = 16 * math.isqrt(max(1, chunks.count()))
+    known = stage(_count_words(chunks, sections), "word-counts")
+    seen = known.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("size"), F.lit(0))).first()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, different = seen
         for batch in batches:
             for k in range(batch.num_rows):
                 of = lambda name: batch.column(name)[k].values
-                array = lambda name: (v.to_numpy(zero_copy_only=False) if (v := of(name)) is not None else np.empty(0, np.int64))
-                tokens, sizes = array("tokens"), array("sizes")
-                counts = np.zeros(tokens.max() + 1)
-                counts[array("places")] = array("found")
+                (tokens, sizes), words = _tokens(batch, k), _words(batch, k)
+                section, size = (of("found").field(i).to_numpy() for i in range(2))
+                asked = np.argsort(section)
+                counts = np.empty(len(words), np.int64)
+                counts[_word_sections(words, sections)[0]] = _unpack(of("found").field(2).take(pa.array(asked)).to_pylist(), size[asked])
                 each, starts = counts[tokens], np.cumsum(sizes) - sizes
                 base = np.add.reduceat(np.log10((each + 0.1) / (total + 0.1 * (different + 1))), starts)
                 yield pa.RecordBatch.from_arrays(
@@ -384,7 +480,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree, held: str, id_col: str = "doc
                      pa.array(_tree_scores(_lines(batch, k), of("chances")))],
                     [id_col, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return chunks.select("chunk", "ids", "held", "sizes", "tokens", "words").join(asked, "chunk", "left") \
+    return chunks.select("chunk", "ids", "held", "sizes", "tokens", "words").join(_word_counts(chunks, known, sections), "chunk") \
         .join(_chances(chunks, tree), "chunk").mapInArrow(
             score, f"{id_col} long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
