@@ -6,7 +6,8 @@ a rolling hash picks the positions that may match, and the words themselves are
 before a position counts.
 
 The benchmark is a stated query set. It is sent to the tasks in blocks of a bounded number
-of words, so a benchmark of any size works; documents are scanned once for each block.
+of words, so a benchmark of any size works. Documents are scanned once for each block, and
+what is found is stored before the next one, so a task holds the windows of one block only.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField
 
+from listenlake.llm.stage import stage
 from listenlake.llm.text import add_text_columns, letter_words, slices_by_bytes
 from listenlake.sources.tables import table_path
 
@@ -133,6 +135,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, n: int = 10,
         if block:
             docs = docs.drop(*[prefix + name for name in _FIELDS]).withColumnsRenamed(
                 {f"__next_{name}": prefix + name for name in _FIELDS})
+        if block < blocks - 1:
+            names = docs.columns  # files don't take names that differ only in case
+            docs = stage(docs.toDF(*[f"_{i}" for i in range(len(names))]), "benchmark-passages").toDF(*names)
     return docs
 
 

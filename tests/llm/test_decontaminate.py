@@ -51,6 +51,7 @@ def test_matches_a_word_by_word_search(spark, block_words):
     found = decontaminate.find_benchmark_passages(
         spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"),
         n=4, block_words=block_words)
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1  # the windows of one block at a time
     got = {r.doc_id: (r.n_words, sum(b - a for a, b in zip(r.hit_from, r.hit_to)), r.hit_items) for r in found.collect()}
     assert got == expected(docs, items, 4)
 

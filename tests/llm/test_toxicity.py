@@ -1,6 +1,10 @@
 """Toxicity learned from document labels finds the offending sentences. All texts are made up for the test."""
 
+import math
 import random
+import re
+
+import pytest
 
 from listenlake.llm import toxicity
 
@@ -52,3 +56,27 @@ def test_without_labels_nothing_is_toxic(spark):
     labels = spark.createDataFrame([(1, None)], "doc_id long, toxic int")
     got = toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, labels)).collect()
     assert got[0].score < 1e-9 and got[0].toxic_sentences == []
+
+
+def test_scores_are_the_noisy_or_of_all_sentences(spark):
+    weights, bias = {b"grumpf": 4.5, b"w1": 0.7, "meanöword".encode(): 3.0, b"w2": -1.5}, -4.0
+    texts = [text for _, text, _, _ in made(60, 4)] + ["", None, "GRUMPF w1 w1! unknown? w2\r\nmeanöword-meanöword", "grumpf. " * 500]
+
+    def plain(text):
+        clean, blamed, number = 1.0, [], 0
+        for part in re.split(r"[.!?\r\n]", text or ""):
+            words = re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", part)
+            if words:
+                lower = ["".join(c.lower() if c < "\x7f" else c for c in w).encode() for w in words]
+                chance = 1 / (1 + math.exp(-bias - sum(weights.get(w, 0) for w in lower)))
+                clean *= 1 - chance
+                blamed += [number] * (chance >= toxicity.OFFENDING)
+                number += 1
+        return 1 - clean, blamed
+
+    found = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), toxicity.ToxicityModel(weights, bias))
+    got = {r.id: (r.score, [s.sentence for s in r.toxic_sentences]) for r in found.collect()}
+    for i, text in enumerate(texts):
+        score, blamed = plain(text)
+        assert got[i] == (pytest.approx(score, abs=1e-9), blamed)
+    assert any(blamed for _, blamed in got.values())
