@@ -141,14 +141,19 @@ def embedding_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
 
     def compare(rows: pa.Table) -> pa.RecordBatch:
         column = {c: rows.column(c).to_numpy() for c in [*order, "part", "id", "size"]}
-        vectors, keys = rows.column("vector").combine_chunks(), rows.column("keys").combine_chunks()
+        keys = rows.column("keys").combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+        vectors = rows.column("vector").combine_chunks()
+        lengths, place, units = pc.binary_length(vectors).to_numpy(), np.empty(len(rows), np.int64), {}
+        for length in np.unique(lengths):  # a tile's vectors have one length, so they stay together
+            at = np.flatnonzero(lengths == length)
+            place[at] = np.arange(len(at))
+            units[length] = _units(np.frombuffer(b"".join(vectors.take(pa.array(at)).to_pylist()), kind).reshape(len(at), -1))
         cuts = np.flatnonzero(np.any([column[c][1:] != column[c][:-1] for c in order], axis=0)) + 1
         found = []
         for a, b in zip([0, *cuts], [*cuts, len(rows)]):
             if b - a > 1:
-                unit = _units(np.frombuffer(b"".join(vectors[a:b].to_pylist()), kind).reshape(b - a, -1))
-                key = keys[a:b].flatten().to_numpy().reshape(b - a, -1)
-                found.append(tile_links(column["id"][a:b], column["size"][a:b], unit, key, column["part"][a:b],
+                unit = units[lengths[a]][place[a]:place[a] + b - a]
+                found.append(tile_links(column["id"][a:b], column["size"][a:b], unit, keys[a:b], column["part"][a:b],
                                         (column["one"][a], column["two"][a]), column["table"][a], threshold))
         ids, roots, links = (np.concatenate([f[i] for f in found]) if found else np.empty(0, np.int64) for i in range(3))
         return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (ids, roots, links)], ["id", "root", "links"])
