@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listenlake.operators.keys import canonical_tracks, distinct_listens, spread
-from listenlake.session import configure_session
+from listenlake.session import configure_session, stage
 from listenlake.sources.tables import read_listens, read_table
 
 CHURN_FEATURES = ["log_listens", "active_days", "days_since_last", "days_since_first", "log_tracks",
@@ -24,15 +24,19 @@ CHURN_FEATURES = ["log_listens", "active_days", "days_since_last", "days_since_f
 
 
 def user_activity_features(listens: DataFrame, as_of: dt.date) -> DataFrame:
-    """Per user, activity features from listens before ``as_of`` (a date)."""
+    """Per user, activity features from listens before ``as_of`` (a date).
+
+    The sketch that estimates a user's recordings takes some kB, so there is one for each user, not for each day.
+    """
     cut = F.lit(as_of)
-    keyed = distinct_listens(listens).withColumn("d", F.col("listened_at").cast("date")).where(F.col("d") < cut)
-    agg = keyed.groupBy("user_name").agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("d").alias("active_days"),
-        F.max("d").alias("last_day"), F.min("d").alias("first_day"),
-        F.approx_count_distinct("recording_msid", 0.02).alias("tracks"),
-        F.count_if(F.col("d") >= F.date_sub(cut, 7)).alias("recent_7"),
-        F.count_if(F.col("d") >= F.date_sub(cut, 30)).alias("recent_30"))
+    earlier = listens.where(F.col("listened_at").cast("date") < cut)
+    days = distinct_listens(earlier).groupBy("user_name", F.col("listened_at").cast("date").alias("d")).agg(F.count(F.lit(1)).alias("n"))
+    since = lambda k: F.sum(F.when(F.col("d") >= F.date_sub(cut, k), F.col("n")).otherwise(0))
+    active = days.groupBy("user_name").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("active_days"), F.max("d").alias("last_day"), F.min("d").alias("first_day"),
+        since(7).alias("recent_7"), since(30).alias("recent_30"))
+    tracks = earlier.groupBy(F.col("user_name").alias("_user")).agg(F.approx_count_distinct("recording_msid", 0.02).alias("tracks"))
+    agg = active.join(tracks, F.col("user_name").eqNullSafe(F.col("_user")))
     return agg.select(
         "user_name", "last_day",
         F.log1p("n").alias("log_listens"), F.col("active_days").cast("double"),
@@ -80,7 +84,7 @@ def predict_user_churn(listens: DataFrame, horizon_days: int = 30) -> DataFrame:
     scored, chance = user_activity_features(listens, end), F.lit(None).cast("double")
     cut = end - dt.timedelta(days=horizon_days)
     if first and first < cut:
-        scored = churn_pipeline().fit(churn_training_set(listens, cut, horizon_days)).transform(scored)
+        scored = churn_pipeline().fit(stage(churn_training_set(listens, cut, horizon_days), "churn-training")).transform(scored)
         chance = vector_to_array("probability")[1]
     return scored.select("user_name", chance.alias("churn_probability"),
                          F.col("days_since_last").cast("int").alias("days_since_last"),

@@ -112,3 +112,11 @@ def test_recommendations_match_exhaustive_scoring(spark, small):
     got = {(r.user_name, r.rank): (r.recording_msid, round(r.score, 9))
            for r in recommend_tracks_for_users(read_listens(spark, small), read_tracks(spark, small)).collect()}
     assert got == want
+
+
+def test_recording_sketches_are_kept_per_user(spark):
+    from listenlake.plans.models import user_activity_features
+    listens = spark.createDataFrame([], "user_name string, recording_msid string, listened_at timestamp_ntz")
+    plan = user_activity_features(listens.repartition(2), dt.date(2019, 3, 1))._jdf.queryExecution().sparkPlan().toString()
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct" in line and "Aggregate(keys=" in line]
+    assert sketches and all("," not in line.split("keys=[")[1].split("]")[0] for line in sketches)
