@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from listenlake.operators.keys import canonical_tracks, distinct_listens, spread
+from listenlake.operators.keys import canonical_tracks, distinct_listens, listens_by_recording, spread
 from listenlake.session import configure_session, stage
 from listenlake.sources.tables import read_listens, read_table
 
@@ -129,26 +129,36 @@ def recommend_tracks_for_users(listens: DataFrame, tracks: DataFrame, k: int = 1
     """``user_name, rank, recording_msid, score``: up to ``k`` unplayed recordings per user.
 
     The model learned from all users is each recording's popularity (distinct listeners)
-    within its artist; a user's taste is their share of listens per artist they played. A candidate scores ``share * ln(1 + listeners)``. For each
-    (user, artist) only the first ``k + played`` recordings of the artist's popularity
-    ranking can hold the user's best ``k`` unplayed ones, so exactly those ranks are
-    generated and equi-joined, never every pair of user and recording.
+    within its artist; a user's taste is their share of listens per artist they played. A
+    candidate scores ``share * ln(1 + listeners)``.
+
+    A user who played ``p`` recordings of an artist has an unplayed one among its first ``p + 1``,
+    if it has so many. The ``k``-th best of these sure scores is the least that can make the list:
+    artists whose most popular recording scores less are left out. For the others the first
+    ``k + p`` recordings can hold the user's best, so exactly those are looked up.
     """
     artist_of = spread(canonical_tracks(tracks).select("recording_msid", "artist_msid"))
-    per_rec_user = distinct_listens(listens).groupBy("user_name", "recording_msid").agg(F.count(F.lit(1)).alias("n"))
-    with_artist = per_rec_user.join(artist_of, "recording_msid")
-    per_ua = with_artist.groupBy("user_name", "artist_msid").agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("played"))
-    user_total = Window.partitionBy("user_name")
-    taste = per_ua.withColumn("share", F.col("n") / F.sum("n").over(user_total))
-    popularity = with_artist.groupBy("artist_msid", "recording_msid").agg(F.count(F.lit(1)).alias("listeners"))
+    played = stage(listens_by_recording(listens).groupBy("user_name", "recording_msid").agg(F.count(F.lit(1)).alias("n"))
+                   .join(artist_of, "recording_msid"), "played-recordings")
+    popularity = played.groupBy("artist_msid", "recording_msid").agg(F.count(F.lit(1)).alias("listeners"))
     by_artist = Window.partitionBy("artist_msid").orderBy(F.desc("listeners"), "recording_msid")
-    ranked = popularity.withColumn("pos", F.row_number().over(by_artist))
-    wanted = taste.select("user_name", "artist_msid", "share",
-                          F.explode(F.sequence(F.lit(1), F.col("played") + F.lit(k))).alias("pos"))
-    candidates = (wanted.join(ranked, ["artist_msid", "pos"])
-                  .join(per_rec_user.select("user_name", "recording_msid"), ["user_name", "recording_msid"], "left_anti")
-                  .select("user_name", "recording_msid", (F.col("share") * F.log1p("listeners")).alias("score")))
+    ranked = stage(popularity.select("*", F.row_number().over(by_artist).cast("long").alias("pos"),
+                                     F.first("listeners").over(by_artist).alias("most")), "popular-recordings")
+
+    per_ua = played.groupBy("user_name", "artist_msid").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("played"))
+    taste = (per_ua.withColumn("pos", F.col("played") + 1).join(ranked.drop("recording_msid"), ["artist_msid", "pos"], "left")
+             .withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("user_name")))
+             .withColumn("sure", F.col("share") * F.log1p("listeners")))
+    surest = Window.partitionBy("user_name").orderBy(F.desc("sure")).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    # Without a sure score the user has played all recordings of the artist.
+    hopeful = taste.withColumn("least", F.coalesce(F.nth_value("sure", k).over(surest), F.lit(0.0))).where(
+        F.col("sure").isNotNull() & (F.col("share") * F.log1p("most") >= F.col("least")))
+    wanted = hopeful.select("user_name", "artist_msid", "share", "least",
+                            F.explode(F.sequence(F.lit(1), F.col("played") + F.lit(k))).alias("pos"))
+    candidates = (wanted.join(ranked, ["artist_msid", "pos"]).withColumn("score", F.col("share") * F.log1p("listeners"))
+                  .where(F.col("score") >= F.col("least"))
+                  .join(played.select("user_name", "recording_msid"), ["user_name", "recording_msid"], "left_anti"))
     best = Window.partitionBy("user_name").orderBy(F.desc("score"), "recording_msid")
     return (candidates.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("user_name", F.col("rank").cast("int"), "recording_msid", "score"))

@@ -120,3 +120,18 @@ def test_recording_sketches_are_kept_per_user(spark):
     plan = user_activity_features(listens.repartition(2), dt.date(2019, 3, 1))._jdf.queryExecution().sparkPlan().toString()
     sketches = [line for line in plan.splitlines() if "approx_count_distinct" in line and "Aggregate(keys=" in line]
     assert sketches and all("," not in line.split("keys=[")[1].split("]")[0] for line in sketches)
+
+
+def test_recommendations_look_up_only_artists_that_can_make_the_list(spark):
+    # Made-up listens for the test: u plays one recording of each of 40 artists, artist 0 most often. The fans make
+    # two other recordings of each artist known.
+    from listenlake.plans.models import recommend_tracks_for_users
+    t = dt.datetime(2019, 3, 1)
+    rows = [("u", f"{a}-0", t + dt.timedelta(hours=h)) for a in range(40) for h in range(60 if a == 0 else 1)]
+    rows += [(f"fan{f}", f"{a}-{r}", t) for f in range(3) for a in range(40) for r in (1, 2)]
+    listens = spark.createDataFrame(rows, "user_name string, recording_msid string, listened_at timestamp_ntz")
+    tracks = spark.createDataFrame([(f"{a}-{r}", str(a), "x", t) for a in range(40) for r in range(3)],
+                                   "recording_msid string, artist_msid string, track_name string, created_at timestamp_ntz")
+    found = recommend_tracks_for_users(listens, tracks, k=2)
+    assert [r.recording_msid for r in found.where("user_name = 'u'").orderBy("rank").collect()] == ["0-1", "0-2"]
+    assert "listened_at" not in found._jdf.queryExecution().optimizedPlan().toString()
