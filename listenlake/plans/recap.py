@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenlake.operators.keys import canonical_tracks, distinct_listens, spread
+from listenlake.operators.keys import canonical_tracks, listens_by_recording, spread
 from listenlake.session import configure_session, stage
 from listenlake.sources.tables import read_table
 
@@ -21,28 +21,29 @@ def yearly_user_recap(listens: DataFrame, tracks: DataFrame, artists: DataFrame,
     """One row per user and year with a listen: ``listens``, the favourite recording, artist and tag,
     the number of artists the user had never played before, and the busiest date.
 
-    Listens are counted once per user, recording and day. Tracks and tags join these counts, so
-    no join sees single listens.
+    Listens are counted once per user, recording and year, with their days. The artist and the tags of
+    recordings join these counts together, so no join sees single listens.
     """
-    date = F.col("listened_at").cast("date")
-    days = stage(distinct_listens(listens).groupBy("user_name", date.alias("date"), "recording_msid").agg(
-        F.count(F.lit(1)).alias("n")).withColumn("year", F.year("date")), "played-days")
-    busiest = days.groupBy(*_YEAR, "date").agg(F.sum("n").alias("n")).groupBy(*_YEAR).agg(
+    days = listens_by_recording(listens).groupBy("user_name", "recording_msid", F.col("listened_at").cast("date").alias("date")).agg(
+        F.count(F.lit(1)).alias("n"))
+    plays = stage(days.groupBy("user_name", F.year("date").alias("year"), "recording_msid").agg(
+        F.sum("n").alias("n"), F.collect_list(F.struct("date", "n")).alias("days")), "played-years")
+    busiest = plays.select(*_YEAR, F.inline("days")).groupBy(*_YEAR, "date").agg(F.sum("n").alias("n")).groupBy(*_YEAR).agg(
         F.sum("n").alias("listens"), _most("date").alias("busiest_date"))
-    plays = stage(days.groupBy(*_YEAR, "recording_msid").agg(F.sum("n").alias("n")), "played-years")
     recordings = plays.groupBy(*_YEAR).agg(_most("recording_msid").alias("top_recording"))
 
-    known = spread(canonical_tracks(tracks).select("recording_msid", "artist_msid"))
-    of_artist = stage(plays.join(known, "recording_msid").groupBy(*_YEAR, "artist_msid").agg(F.sum("n").alias("n")), "played-artists")
+    known = canonical_tracks(tracks).select("recording_msid", F.lit("artist").alias("kind"), F.col("artist_msid").alias("value"))
+    tags = track_tags.select("recording_msid", F.lit("tag").alias("kind"), F.col("tag").alias("value")).where(
+        F.col("tag").isNotNull()).distinct()
+    credited = stage(plays.drop("days").join(spread(known.union(tags)), "recording_msid").groupBy(*_YEAR, "kind", "value").agg(
+        F.sum("n").alias("n")), "played-artists-and-tags")
+    of_artist = credited.where(F.col("kind") == "artist").withColumnRenamed("value", "artist_msid")
     favourite = of_artist.groupBy(*_YEAR).agg(_most("artist_msid").alias("top_artist"))
     names = spread(artists.groupBy("artist_msid").agg(F.min("artist_name").alias("top_artist_name")))
     favourite = favourite.join(names, F.col("top_artist") == F.col("artist_msid"), "left").drop("artist_msid")
     new = of_artist.groupBy("user_name", "artist_msid").agg(F.min("year").alias("year")).groupBy(*_YEAR).agg(
         F.count(F.lit(1)).alias("new_artists"))
-
-    tags = track_tags.select("recording_msid", "tag").where(F.col("tag").isNotNull()).distinct()
-    tagged = plays.join(tags, "recording_msid").groupBy(*_YEAR, "tag").agg(F.sum("n").alias("n")).groupBy(*_YEAR).agg(
-        _most("tag").alias("top_tag"))
+    tagged = credited.where(F.col("kind") == "tag").groupBy(*_YEAR).agg(_most("value").alias("top_tag"))
     recap = busiest.join(recordings, _YEAR).join(favourite, _YEAR, "left").join(tagged, _YEAR, "left").join(new, _YEAR, "left")
     return recap.select(*_YEAR, "listens", "top_recording", "top_artist", "top_artist_name", "top_tag",
                         F.coalesce("new_artists", F.lit(0)).alias("new_artists"), "busiest_date")
