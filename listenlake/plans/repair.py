@@ -52,6 +52,17 @@ def sort_out(name: str, rows: DataFrame, parents: dict[str, DataFrame]) -> DataF
         "_fault", F.when(F.col("_place") > 1, "repeated_key"), F.lit("kept")).alias("outcome"))
 
 
+def _write_by_outcome(rows: DataFrame, path: str) -> None:
+    """Store ``rows`` in a folder for each outcome. Tasks keep a file open for each, instead of sorting all rows by outcome."""
+    conf, setting = rows.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(setting)
+    conf.set(setting, len(OUTCOMES))
+    try:
+        rows.write.partitionBy("outcome").parquet(path)
+    finally:
+        conf.set(setting, before)
+
+
 def repair_stored_tables(warehouse: Warehouse) -> DataFrame:
     """Set aside the rows that break a constraint; returns ``table_name, outcome, rows`` (20 rows).
 
@@ -60,7 +71,7 @@ def repair_stored_tables(warehouse: Warehouse) -> DataFrame:
     spark, version, counts, kept = warehouse.spark, new_version(), [], {}
     for name in LOADED_TABLES:
         stored, path = warehouse.read(name), warehouse.sorted_out_path(name, version)
-        sort_out(name, stored, kept).write.partitionBy("outcome").parquet(path)
+        _write_by_outcome(sort_out(name, stored, kept), path)
         written = spark.read.schema(f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in TABLES[name].fields)}, outcome string") \
             .parquet(path)
         kept[name] = written.where(F.col("outcome") == "kept").drop("outcome")
