@@ -138,21 +138,21 @@ def user_retention_cohorts(listens: DataFrame) -> DataFrame:
 def listening_sessions(listens: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """``user_name, session_start, session_end, listens, tracks``; a gap over ``gap_minutes`` splits.
 
-    Listens are clustered once by (user, day): the dedup, the in-day ordering, the per-day
-    summary and the join back all reuse that partitioning, so the listens cross the network
-    once and a heavy user is spread over their days. A small per-user window over the day
+    Listens are clustered and sorted once by (user, day): the dedup, the in-day ordering, the
+    per-day summary and the join back all reuse that order, so a task holds its listens once
+    and a heavy user is spread over their days. Copies of a listen follow each other. A small per-user window over the day
     summaries decides whether each day's first listen opens a session (its predecessor is
     the previous active day's last listen) and carries the latest session start forward.
     """
     gap = gap_minutes * 60
     keyed = (listens.select("user_name", "recording_msid", "listened_at",
                             F.col("listened_at").cast("date").alias("date"))
-             .repartition("user_name", "date")
-             .dropDuplicates(["user_name", "date", "recording_msid", "listened_at"])
-             .withColumn("_s", ntz_epoch_seconds(F.col("listened_at"))))
-    # (second, recording) is unique within a user-day, so both windows below see one order.
-    day_w = Window.partitionBy("user_name", "date").orderBy("_s", "recording_msid")
-    keyed = keyed.withColumn("_prev", F.lag("_s").over(day_w))
+             .repartition("user_name", "date"))
+    day_w = Window.partitionBy("user_name", "date").orderBy("listened_at", "recording_msid")
+    place = F.struct("listened_at", "recording_msid")
+    keyed = keyed.withColumn("_before", F.lag(place).over(day_w)).where(~place.eqNullSafe(F.col("_before")))
+    keyed = keyed.select("user_name", "date", "recording_msid", "listened_at", ntz_epoch_seconds(F.col("listened_at")).alias("_s"),
+                         ntz_epoch_seconds(F.col("_before.listened_at")).alias("_prev"))
     in_day_start = F.when(F.col("_prev").isNotNull() & (F.col("_s") - F.col("_prev") > gap), F.col("_s"))
     days = keyed.groupBy("user_name", "date").agg(F.min("_s").alias("_first"), F.max("_s").alias("_last"),
                                                   F.max(in_day_start).alias("_in_day_last_start"))

@@ -34,3 +34,9 @@ def test_streak_prefers_the_earliest_of_equal_runs(spark):
     got = {r.user_name: (r.streak_days, str(r.streak_start), str(r.streak_end))
            for r in longest_daily_streak_per_user(_df(spark, rows)).collect()}
     assert got == {"u": (2, "2019-03-01", "2019-03-02"), "w": (1, "2019-03-06", "2019-03-06")}
+
+
+def test_sessions_drop_copies_without_another_table_of_listens(spark):
+    plan = listening_sessions(_df(spark, [("u", "a", "2019-03-01 10:00:00")]))._jdf.queryExecution().sparkPlan().toString()
+    keys = [line.split("keys=[")[1].split("]")[0] for line in plan.splitlines() if "keys=[" in line]
+    assert keys and not any("listened_at" in k for k in keys)
