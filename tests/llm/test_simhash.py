@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from listenlake.llm import components, golay, simhash
+from listenlake.llm import golay, simhash
+from listenlake.operators import components
 
 
 def plain_fingerprint(text, size=3):
