@@ -49,17 +49,23 @@ def slices_by_bytes(texts: list[bytes], limit: int = 4 << 20) -> Iterator[tuple[
         yield start, len(texts)
 
 
-def text_blocks(column: pa.Array, limit: int) -> Iterator[tuple[int, list[bytes]]]:
-    """The texts of a column, about ``limit`` bytes at a time, each block with its first row's place."""
+def block_ranges(column: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive rows of a text column holding about ``limit`` bytes each, one row at least."""
     sizes = pc.fill_null(pc.binary_length(column), 0).to_pylist()
     start = size = 0
     for i, more in enumerate(sizes, 1):
         size += more
         if size >= limit or i == len(sizes):
-            yield start, texts_of(column.slice(start, i - start))
+            yield start, i
             start, size = i, 0
 
 
+def text_blocks(column: pa.Array, limit: int) -> Iterator[tuple[int, list[bytes]]]:
+    """The texts of a column, about ``limit`` bytes at a time, each block with its first row's place."""
+    for start, end in block_ranges(column, limit):
+        yield start, texts_of(column.slice(start, end - start))
+
+
 def add_text_columns(df: DataFrame, text_col: str, fields: list[StructField],
                      start: Callable[[], Callable[[list[bytes], pa.RecordBatch], list]]) -> DataFrame:
     """``df`` with ``fields`` computed from the whole texts of ``text_col`` in one pass.

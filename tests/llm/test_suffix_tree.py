@@ -53,6 +53,23 @@ def test_scores_agree_with_a_search_for_the_longest_suffix(spark, monkeypatch, b
         assert got == pytest.approx(want, rel=1e-4)
 
 
+def test_equal_texts_have_equal_scores_among_hundreds(spark):
+    texts = ["quiz jinx", "", "the other one", " The  OTHER one ", "a\0b", "a\x01b", "\u00e9t\u00e9"] * 90
+    tree = suffix_tree.train_suffix_tree(spark.createDataFrame([(t,) for t in texts], "text string"))
+    got = tree_scores(spark, tree, texts)
+    alone = [tree_scores(spark, tree, [t])[0] for t in texts[:7]]
+    assert got == pytest.approx(alone * 90, rel=1e-6) and alone[2] == alone[3] and alone[4] == alone[5]
+    assert len(set(alone)) == 5
+
+
+def test_words_are_sent_once(spark):
+    """Counting learned words and looking them up share one shuffle, which is over when scores are asked for."""
+    rows = spark.createDataFrame([(1, "quiz jinx", False), (2, "jinx", True)], "doc_id long, text string, held boolean")
+    tree = suffix_tree.train_suffix_tree(rows)
+    plan = suffix_tree.score_texts(rows, tree, "held")._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(bucket" in plan and "hashpartitioning(section" not in plan
+
+
 def test_a_large_source_does_not_displace_the_contexts_of_a_small_one(spark):
     small, large = [("quiz jinx",)] * 60, [("the other " * 100_000,)] * 8
     tree = suffix_tree.train_suffix_tree(spark.createDataFrame(small + large, "text string"))
